@@ -312,3 +312,63 @@ SELECT review_id, order_id,
             THEN try_strptime(trim(review_answer_timestamp, E' \\t\\r\\n'), '%Y-%m-%d %H:%M:%S') END AS review_answered
 FROM mkt_reviews
 """
+
+
+def _over_features(select: str) -> str:
+    """``select`` with ``f`` bound to the feature table."""
+    return f"WITH f AS ({CUSTOMER_FEATURES_SQL})\n{select}"
+
+
+STANDARD_SCALE_SQL = _over_features("""
+SELECT customer_unique_id, """ + ",\n       ".join(
+    f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0e0 "
+    f"ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}"
+    for c in ("hour_median", "price_sum", "price_mean", "payment_installments_mean",
+              "payment_value_sum", "payment_value_mean", "review_score_mean",
+              "product_photos_qty_mean", "delivery_time_mean", "distinct_product_categories")) + """
+FROM f
+""")
+
+ORDINAL_ENCODE_SQL = _over_features("""
+SELECT customer_unique_id,
+       CAST(dense_rank() OVER (ORDER BY weekday_mode) - 1 AS BIGINT) AS weekday_mode_code,
+       CAST(dense_rank() OVER (ORDER BY customer_city_mode) - 1 AS BIGINT) AS customer_city_mode_code,
+       CAST(dense_rank() OVER (ORDER BY customer_state_mode) - 1 AS BIGINT) AS customer_state_mode_code
+FROM f
+""")
+
+BALANCED_CLASS_WEIGHTS_SQL = _over_features("""
+SELECT customer_unique_id, repeat_buyer,
+       count(*) OVER () / ((SELECT count(DISTINCT repeat_buyer) FROM f)
+                           * count(*) OVER (PARTITION BY repeat_buyer))::DOUBLE AS weight
+FROM f
+""")
+
+TARGET_SUMMARY_SQL = _over_features("""
+SELECT target, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+       max(v) AS max
+FROM (SELECT 'repeat_buyer' AS target, CAST(repeat_buyer AS DOUBLE) AS v FROM f
+      UNION ALL SELECT 'freight_value_mean', freight_value_mean FROM f
+      UNION ALL SELECT 'delivery_time_mean', delivery_time_mean FROM f)
+GROUP BY target
+""")
+
+TARGET_HISTOGRAM_SQL = _over_features("""
+, s AS (SELECT min(delivery_time_mean) AS lo, max(delivery_time_mean) AS hi FROM f),
+b AS (SELECT CAST(CASE WHEN s.hi = s.lo THEN 0
+                       ELSE least(floor((delivery_time_mean - s.lo) / ((s.hi - s.lo) / 10e0)), 9) END
+                  AS INTEGER) AS bin
+      FROM f, s)
+SELECT g.bin, s.lo + g.bin * (s.hi - s.lo) / 10e0 AS lower,
+       s.lo + (g.bin + 1) * (s.hi - s.lo) / 10e0 AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(10)) g
+CROSS JOIN s
+LEFT JOIN (SELECT bin, count(*) AS n FROM b GROUP BY bin) c ON c.bin = g.bin
+""")
+
+TABLE_PREVIEW_SQL = _over_features("""
+SELECT *, (SELECT count(*) FROM f) AS row_count, CAST(35 AS BIGINT) AS column_count
+FROM f ORDER BY customer_unique_id LIMIT 5
+""")
