@@ -170,23 +170,3 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         df2, arr = self.feature_array(df)
         helpers = [f"{c}__code" for c in self.getOrDefault(self.ordinalCols)]
         return df2.withColumn(out, array_to_vector(arr)).drop(*helpers)
-
-
-class PredictionRescaler(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Maps predictions fitted on a standardised label back to label units:
-    prediction · scale + shift (see ``models.training``)."""
-
-    shift = Param(Params._dummy(), "shift", "label mean", TypeConverters.toFloat)
-    scale = Param(Params._dummy(), "scale", "label standard deviation", TypeConverters.toFloat)
-    predictionCol = Param(Params._dummy(), "predictionCol", "prediction column", TypeConverters.toString)
-
-    @keyword_only
-    def __init__(self, *, shift=0.0, scale=1.0, predictionCol="prediction"):
-        super().__init__()
-        self._setDefault(shift=0.0, scale=1.0, predictionCol="prediction")
-        self._set(**self._input_kwargs)
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        p = self.getOrDefault(self.predictionCol)
-        return df.withColumn(p, F.col(p) * F.lit(self.getOrDefault(self.scale))
-                             + F.lit(self.getOrDefault(self.shift)))

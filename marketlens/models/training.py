@@ -5,10 +5,9 @@ regressors), fits the encoders and the estimator on the training rows only,
 and returns one ``PipelineModel`` - encoders, estimator and, for absolute-
 loss regressors, the label rescaler - together with the scored rows.
 
-Absolute-loss boosting in MLlib takes unit-sized steps, so its quality
-depends on the label's unit; the label is standardised on the training rows
-before fitting and predictions are mapped back, which makes the error scale
-with the label.
+The classifier is MLlib's ``GBTClassifier``.  The absolute-error
+regressors use median-refit boosting over MLlib trees, whose predictions
+scale with the label's unit.
 """
 
 from __future__ import annotations
@@ -23,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.sampling import random_split, stratified_split
-from .encoders import FeatureEncoder, FeatureEncoderModel, PredictionRescaler, split_feature_types
+from .boosting import MedianBoostRegressor, WeightedMedianCombiner
+from .encoders import FeatureEncoder, FeatureEncoderModel, split_feature_types
 from .specs import ModelSpec
 
 KEY = "customer_unique_id"
@@ -64,34 +64,27 @@ def with_split(df: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def default_estimator(spec: ModelSpec, **overrides):
+    """MLlib's boosted trees for the classifier; median-refit boosting for
+    the absolute-error regressors (see ``models.boosting``)."""
     params = {**spec.gbt, **overrides}
     if spec.task == "classification":
         return GBTClassifier(featuresCol="features", labelCol="label", seed=spec.seed, **params)
-    return GBTRegressor(featuresCol="features", labelCol="_label_std", seed=spec.seed, **params)
+    params.pop("lossType", None)
+    return MedianBoostRegressor(seed=spec.seed, **params)
 
 
 def fit_pipeline(train: DataFrame, spec: ModelSpec, estimator=None,
-                 features: tuple[str, ...] | None = None, standardise_label: bool | None = None,
-                 weight_col: str | None = None) -> PipelineModel:
-    """Fit encoders and estimator on ``train`` (which has ``label``)."""
-    features = features or spec.features
-    encoder = make_encoder(train, features, spec.encoding).fit(train)
+                 features: tuple[str, ...] | None = None, weight_col: str | None = None) -> PipelineModel:
+    """Fit encoders and estimator on ``train`` (which has ``label``); the
+    result scores raw feature rows."""
+    encoder = make_encoder(train, features or spec.features, spec.encoding).fit(train)
     encoded = encoder.transform(train)
     est = estimator if estimator is not None else default_estimator(spec)
-    if weight_col is not None and est.hasParam("weightCol"):
+    if hasattr(est, "fit_stages"):
+        return PipelineModel([encoder, *est.fit_stages(encoded)])
+    if weight_col is not None:
         est = est.copy({est.getParam("weightCol"): weight_col})
-    if standardise_label is None:
-        standardise_label = spec.task == "regression"
-    if not standardise_label:
-        if spec.task == "regression" and est.getOrDefault("labelCol") != "label":
-            est = est.copy({est.getParam("labelCol"): "label"})
-        return PipelineModel([encoder, est.fit(encoded)])
-    row = encoded.agg(F.avg("label").alias("m"), F.stddev_pop("label").alias("s")).first()
-    mean, std = float(row["m"] or 0.0), float(row["s"] or 0.0)
-    std = std if std > 0 else 1.0
-    scaled = encoded.withColumn("_label_std", (F.col("label") - F.lit(mean)) / F.lit(std))
-    est = est.copy({est.getParam("labelCol"): "_label_std"})
-    return PipelineModel([encoder, est.fit(scaled), PredictionRescaler(shift=mean, scale=std)])
+    return PipelineModel([encoder, est.fit(encoded)])
 
 
 def score(model: PipelineModel, df: DataFrame, task: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -111,10 +104,33 @@ def train(features_df: DataFrame, spec: ModelSpec, estimator=None) -> TrainedMod
     return TrainedModel(spec, model, scored)
 
 
+def tree_importances(model: PipelineModel) -> list[float]:
+    """Share of split gain per feature vector element, summing to 1.
+
+    One MLlib ensemble: its own importances.  A list of single trees (the
+    boosted regressors): the mean of the trees' importances, weighted by the
+    trees' weights for AdaBoost.
+    """
+    stages = model.stages[1:]
+    trees = [s for s in stages if hasattr(s, "featureImportances")]
+    if len(trees) == 1:
+        return trees[0].featureImportances.toArray().tolist()
+    weights = [1.0] * len(trees)
+    if isinstance(stages[-1], WeightedMedianCombiner):
+        weights = list(stages[-1].getOrDefault("weights"))
+    total = [0.0] * len(trees[0].featureImportances.toArray())
+    for t, w in zip(trees, weights):
+        for i, v in enumerate(t.featureImportances.toArray()):
+            total[i] += w * v
+    s = sum(total)
+    return [v / s for v in total] if s > 0 else total
+
+
 def feature_importance(trained: TrainedModel) -> DataFrame:
-    """Features ranked by their share of the model's split gain."""
+    """Features ranked by their share of the model's split gain (rank 1 for
+    the largest, ties in vector order), named from the assembled vector."""
     spark = trained.scored.sparkSession
-    imp = trained.estimator_model.featureImportances.toArray().tolist()
+    imp = tree_importances(trained.model)
     names = trained.feature_names
     rows = sorted(((n, float(v), i) for i, (n, v) in enumerate(zip(names, imp))), key=lambda r: (-r[1], r[2]))
     return spark.createDataFrame(
