@@ -49,9 +49,16 @@ class CustomerFeaturePlan:
     a stored copy to start from the staged table instead.
     """
 
-    def __init__(self, tables: MarketTables, clean_orders: DataFrame | None = None):
+    def __init__(self, tables: MarketTables, clean_orders: DataFrame | None = None,
+                 anchor=None):
         self.tables = tables
         self.clean_orders = clean_orders if clean_orders is not None else preprocessed_orders(tables.orders)
+        #: The latest purchase of the whole fact; computed from these tables
+        #: unless given (incremental updates pass the global value).
+        self.anchor = anchor
+
+    def fact_anchor(self):
+        return self.anchor if self.anchor is not None else cu.fact_anchor(self.measures)
 
     @cached_property
     def centroids(self) -> DataFrame:
@@ -98,7 +105,8 @@ class CustomerFeaturePlan:
 
     def inactivity(self) -> DataFrame:
         """order_count, repeat_buyer, last_purchase and months_inactive."""
-        m = cu.with_months_inactive(self.measures.select(PERSON, "last_purchase"))
+        m = self.measures.select(PERSON, "last_purchase").withColumn(
+            "months_inactive", cu.months_between_30d(self.fact_anchor(), F.col("last_purchase")))
         return (self.order_counts().join(m, PERSON)
                 .select(PERSON, "order_count", "repeat_buyer", "last_purchase", "months_inactive"))
 
@@ -126,7 +134,8 @@ class CustomerFeaturePlan:
     def customer_metrics(self) -> DataFrame:
         """order_count, repeat_buyer, distinct categories, months inactive and
         average distance, one row per person of the fact."""
-        inact = cu.with_months_inactive(self.measures.select(PERSON, "last_purchase"))
+        inact = self.measures.select(PERSON, "last_purchase").withColumn(
+            "months_inactive", cu.months_between_30d(self.fact_anchor(), F.col("last_purchase")))
         return (self.tallies.select(PERSON, "order_count", "distinct_product_categories")
                 .join(inact, PERSON)
                 .join(self.avg_distance, PERSON, "left")
@@ -139,7 +148,7 @@ class CustomerFeaturePlan:
         length, width, height = (F.col("product_length_cm_mean"), F.col("product_width_cm_mean"),
                                  F.col("product_height_cm_mean"))
         weight = cu.replace_zero_weight(F.col("product_weight_g_mean"))
-        anchor = cu.fact_anchor(m)
+        anchor = self.fact_anchor()
         person = (m.withColumn("product_weight_g_mean", weight)
                   .withColumn("volume_mean", cu.package_volume(length, width, height))
                   .withColumn("months_inactive",
@@ -155,13 +164,17 @@ class CustomerFeaturePlan:
 
     def features(self) -> DataFrame:
         """The model input table: persons with a value in all 35 columns."""
-        df = self.unfiltered_features()
-        keep = [F.col(c).isNotNull() for c in STRING_FEATURES + LONG_FEATURES]
-        keep += [is_finite(F.col(c)) for c in DOUBLE_FEATURES]
-        cond = keep[0]
-        for k in keep[1:]:
-            cond = cond & k
-        return df.filter(cond)
+        return self.unfiltered_features().filter(complete_feature_row())
+
+
+def complete_feature_row():
+    """True when all 35 feature columns hold a value (doubles finite)."""
+    keep = [F.col(c).isNotNull() for c in STRING_FEATURES + LONG_FEATURES]
+    keep += [is_finite(F.col(c)) for c in DOUBLE_FEATURES]
+    cond = keep[0]
+    for k in keep[1:]:
+        cond = cond & k
+    return cond
 
 
 def customer_features(tables: MarketTables, clean_orders: DataFrame | None = None) -> DataFrame:

@@ -372,3 +372,9 @@ TABLE_PREVIEW_SQL = _over_features("""
 SELECT *, (SELECT count(*) FROM f) AS row_count, CAST(35 AS BIGINT) AS column_count
 FROM f ORDER BY customer_unique_id LIMIT 5
 """)
+
+STREAMING_ORDER_COUNTS_SQL = FACT_CTES + """
+SELECT customer_unique_id, order_count,
+       CAST(CASE WHEN order_count > 1 THEN 1 ELSE 0 END AS BIGINT) AS repeat_buyer, last_purchase
+FROM sums_means
+"""
