@@ -97,13 +97,11 @@ def person_tallies(summary: DataFrame) -> DataFrame:
         one("customer_state", F.col("customer_state"), fact_rows),
         one("order", F.col("order_id"), F.lit(0)),
     )
-    empty = F.array().cast("array<struct<value:string,rows:bigint>>")
+    empty = F.array().cast("array<string>")
     pay = F.transform(F.coalesce(F.col("payment_types"), empty),
-                      lambda x: one("payment_type", x["value"],
-                                    x["rows"] * F.col("n_items") * F.col("n_reviews")))
+                      lambda v: one("payment_type", v, F.col("n_items") * F.col("n_reviews")))
     cat = F.transform(F.coalesce(F.col("categories"), empty),
-                      lambda x: one("product_category_name", x["value"],
-                                    x["rows"] * F.col("n_payments") * F.col("n_reviews")))
+                      lambda v: one("product_category_name", v, F.col("n_payments") * F.col("n_reviews")))
     exploded = (summary
                 .select(PERSON, F.explode(F.concat(order_level, pay, cat)).alias("e"))
                 .select(PERSON, "e.attr", "e.value", "e.w")

@@ -11,8 +11,8 @@ child table is aggregated per ``order_id`` first - row count, per-column sum
 and non-null count - so a fact-level sum of an item column is the order's
 item sum times (payments x reviews), and so on.  The fan-out is never
 materialised, the three child joins are 1:1 on ``order_id`` and the person
-level aggregation reads one row per order.  Value tallies for modes (payment
-type, category) are kept per order as small arrays of (value, count).
+level aggregation reads one row per order.  The values the modes need
+(payment types, categories) ride along per order as small arrays.
 """
 
 from __future__ import annotations
@@ -85,14 +85,6 @@ def _sum_count(cols: tuple[str, ...]) -> list:
     return out
 
 
-def _tally(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Per order, an array of (value, rows) over the non-null values."""
-    return (df.filter(F.col(value).isNotNull())
-            .groupBy("order_id", value).agg(F.count(F.lit(1)).alias("rows"))
-            .groupBy("order_id")
-            .agg(F.collect_list(F.struct(F.col(value).alias("value"), F.col("rows"))).alias(name)))
-
-
 def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame,
                   reviews: DataFrame, products: DataFrame, customers: DataFrame,
                   centroids: DataFrame) -> DataFrame:
@@ -102,20 +94,22 @@ def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame
     Columns: order and customer attributes, ``n_items``, ``n_payments``,
     ``n_reviews``, ``<measure>__sum`` and ``<measure>__n`` for every item,
     product, payment and review measure, the customer zip centroid, the
-    delivery days, and tallies ``payment_types`` and ``categories``.
+    delivery days, and the order's non-null ``payment_types`` and
+    ``categories`` (one entry per payment or item row; a single order's
+    rows, so small).
     ``fact_rows`` = n_items x n_payments x n_reviews is the number of fact
     rows the order contributes.
     """
     rows = item_rows(items, products)
-    per_items = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_items"),
-                                             *_sum_count(ITEM_MEASURES + PRODUCT_MEASURES))
+    per_items = rows.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_items"), *_sum_count(ITEM_MEASURES + PRODUCT_MEASURES),
+        F.collect_list("product_category_name").alias("categories"))
     pay = payments.withColumn("payment_value", nan_to_null(F.col("payment_value")))
-    per_pay = pay.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_payments"),
-                                          *_sum_count(PAYMENT_MEASURES))
+    per_pay = pay.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_payments"), *_sum_count(PAYMENT_MEASURES),
+        F.collect_list("payment_type").alias("payment_types"))
     per_rev = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_reviews"),
                                               *_sum_count(REVIEW_MEASURES))
-    pay_types = _tally(payments, "payment_type", "payment_types")
-    cats = _tally(rows, "product_category_name", "categories")
 
     c = centroids.select(F.col("geolocation_zip_code_prefix").alias("_zip"),
                          "geolocation_lat", "geolocation_lng")
@@ -130,8 +124,6 @@ def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame
             .join(per_items, "order_id")
             .join(per_pay, "order_id")
             .join(per_rev, "order_id")
-            .join(pay_types, "order_id", "left")
-            .join(cats, "order_id", "left")
             .join(cust, "customer_id")
             .withColumn("season", season(F.col("month")))
             .withColumn("fact_rows", F.col("n_items") * F.col("n_payments") * F.col("n_reviews")))

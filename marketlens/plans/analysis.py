@@ -23,7 +23,8 @@ TARGETS = ("repeat_buyer", "freight_value_mean", "delivery_time_mean")
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.customer_features(spark, data_dir)
+    """The feature table, checkpointed: the analyses read it several times."""
+    return CustomerFeaturePlan(MarketTables.load(spark, data_dir)).materialize().features().checkpoint()
 
 
 def model_feature_view(spark: SparkSession, data_dir: str, spec: str = "repeat_buyer") -> DataFrame:

@@ -57,6 +57,13 @@ class CustomerFeaturePlan:
         #: unless given (incremental updates pass the global value).
         self.anchor = anchor
 
+    def materialize(self) -> "CustomerFeaturePlan":
+        """Checkpoint the order summary and the person measures, which the
+        feature table reads several times (measures, tallies, the anchor)."""
+        self.summary = self.summary.checkpoint()
+        self.measures = self.measures.checkpoint()
+        return self
+
     def fact_anchor(self):
         return self.anchor if self.anchor is not None else cu.fact_anchor(self.measures)
 

@@ -34,7 +34,7 @@ def stage_feature_table(spark: SparkSession, tables: MarketTables, out_dir: str)
     """Store the clean orders, build the features from the stored copy and
     store the model input table; returns the stored feature table."""
     clean = stage_clean_orders(spark, tables, out_dir)
-    features = CustomerFeaturePlan(tables, clean).features()
+    features = CustomerFeaturePlan(tables, clean).materialize().features()
     return write_table(features, f"{out_dir}/{MODEL_INPUT}")
 
 
