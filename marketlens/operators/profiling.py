@@ -77,8 +77,8 @@ def histogram(df: DataFrame, column: str, bins: int = 10) -> DataFrame:
     bins included with count 0."""
     v = F.col(column).cast("double")
     vals = df.select(v.alias("v")).filter(F.col("v").isNotNull())
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
+    stats = vals.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = stats["lo"], stats["hi"]
     w = (hi - lo) / F.lit(float(bins))
     b = F.when(w == 0, F.lit(0)).otherwise(F.least(F.floor((F.col("v") - lo) / w), F.lit(bins - 1)))
     counts = vals.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))

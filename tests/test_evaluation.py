@@ -10,6 +10,7 @@ from marketlens.operators import evaluation as ev
 
 
 def _scored(spark, labels, preds=None, scores=None, split="test"):
+    """Made-up scored rows for the test."""
     preds = preds or [0.0] * len(labels)
     scores = scores or [None] * len(labels)
     rows = [(split, float(y), float(p), s) for y, p, s in zip(labels, preds, scores)]

@@ -22,6 +22,7 @@ CLS = ModelSpec(name="toy_cls", target="y", features=("x1", "x2", "city"), task=
 
 
 def _rows(n=400, seed=3, scale=1.0):
+    # Made-up persons for the test: y depends on x1 only, plus noise and outliers.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
@@ -86,6 +87,7 @@ def test_saved_model_reloads_identically_and_importance(spark, tmp_path):
 
 
 def _cls_rows(n=600, seed=5):
+    # Made-up persons for the test: class 1 mostly when x1 is large.
     rnd = random.Random(seed)
     rows = []
     for i in range(n):
