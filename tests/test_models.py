@@ -130,7 +130,7 @@ def test_tree_grid_search_picks_best(spark, monkeypatch):
     df = _df(spark, _cls_rows()).withColumn("label", F.col("y"))
     folded = cv_folds(df, 3, label="y")
     enc = tr.make_encoder(folded, CLS.features, "onehot").fit(folded).transform(folded)
-    res = tu.tree_grid_search(enc, parallelism=2)
+    res = tu.tree_grid_search(enc, parallelism=2, folds=3)
     rows = res.table.collect()
     assert len(rows) == 8 and sum(r.is_best for r in rows) == 1
     best = [r for r in rows if r.is_best][0]
