@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 #: Settings every job assumes: adaptive execution with skew-join splitting,
-#: UTC session time (the data's timestamps are zone-less) and ANSI mode.
+#: UTC session time (the data's timestamps are zone-less), ANSI mode, and
+#: removal of checkpoint files once their DataFrames are released (jobs
+#: checkpoint intermediates into the shared folder).
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
