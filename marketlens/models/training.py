@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +42,6 @@ class TrainedModel:
     def feature_names(self) -> list[str]:
         return self.encoder.feature_names()
 
-    @property
-    def estimator_model(self):
-        return self.model.stages[1]
-
 
 def make_encoder(df: DataFrame, features: tuple[str, ...] | list[str], encoding: str) -> FeatureEncoder:
     numeric, text = split_feature_types(df.schema, list(features))

@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.calendar import months_between_30d
 from ..functions.numeric import safe_ratio
 from .fact import ITEM_MEASURES, PAYMENT_MEASURES, PRODUCT_MEASURES, REVIEW_MEASURES
 
@@ -128,13 +127,6 @@ def repeat_flag(order_count: Column) -> Column:
     return F.when(order_count > 1, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def with_months_inactive(measures: DataFrame) -> DataFrame:
-    """Add months_inactive: 30-day months from last_purchase to the fact's
-    latest purchase, rounded half to even."""
-    return measures.withColumn("months_inactive",
-                               months_between_30d(fact_anchor(measures), F.col("last_purchase")))
-
-
 def replace_zero_weight(c: Column) -> Column:
     """A mean weight of exactly 0 becomes 0.1 gram (after averaging)."""
     return F.when(c == 0, F.lit(0.1)).otherwise(c)

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.numeric import safe_ratio
 from .ranking import quantile_buckets, running_totals
@@ -168,6 +167,3 @@ def metric_rows(metrics: DataFrame, names: Sequence[str], id_cols: Sequence[str]
                                 for n in names]))
     return metrics.select(*id_cols, stack.alias("m")).select(*id_cols, "m.metric", "m.value")
 
-
-EMPTY_SCORED = T.StructType([T.StructField("split", T.StringType()), T.StructField("label", T.DoubleType()),
-                             T.StructField("prediction", T.DoubleType()), T.StructField("score", T.DoubleType())])

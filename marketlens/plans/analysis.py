@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models.encoders import FeatureEncoder, split_feature_types
-from ..models.specs import SPECS, REPEAT_BUYER, DELIVERY_TIME
+from ..models.specs import SPECS, REPEAT_BUYER
 from ..operators import profiling as pf
 from ..operators import sampling as sm
-from ..operators.text_cleaning import clean_text_columns as _clean_text
 from . import relational as R
 from .features import CustomerFeaturePlan
 from ..sources.tables import MarketTables

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.calendar import months_between_30d
 from ..functions.numeric import is_finite
 from ..operators import customers as cu
 from ..operators.fact import order_fact, order_summary
@@ -113,7 +114,7 @@ class CustomerFeaturePlan:
     def inactivity(self) -> DataFrame:
         """order_count, repeat_buyer, last_purchase and months_inactive."""
         m = self.measures.select(PERSON, "last_purchase").withColumn(
-            "months_inactive", cu.months_between_30d(self.fact_anchor(), F.col("last_purchase")))
+            "months_inactive", months_between_30d(self.fact_anchor(), F.col("last_purchase")))
         return (self.order_counts().join(m, PERSON)
                 .select(PERSON, "order_count", "repeat_buyer", "last_purchase", "months_inactive"))
 
@@ -142,7 +143,7 @@ class CustomerFeaturePlan:
         """order_count, repeat_buyer, distinct categories, months inactive and
         average distance, one row per person of the fact."""
         inact = self.measures.select(PERSON, "last_purchase").withColumn(
-            "months_inactive", cu.months_between_30d(self.fact_anchor(), F.col("last_purchase")))
+            "months_inactive", months_between_30d(self.fact_anchor(), F.col("last_purchase")))
         return (self.tallies.select(PERSON, "order_count", "distinct_product_categories")
                 .join(inact, PERSON)
                 .join(self.avg_distance, PERSON, "left")
@@ -159,7 +160,7 @@ class CustomerFeaturePlan:
         person = (m.withColumn("product_weight_g_mean", weight)
                   .withColumn("volume_mean", cu.package_volume(length, width, height))
                   .withColumn("months_inactive",
-                              cu.months_between_30d(anchor, F.col("last_purchase"))))
+                              months_between_30d(anchor, F.col("last_purchase"))))
         person = person.withColumns(cu.package_ratios(
             F.col("price_mean"), F.col("product_weight_g_mean"), F.col("volume_mean"),
             length, height, width))
