@@ -40,6 +40,6 @@ def test_distance_laws(spark):
     for r in out[:-1]:
         assert math.isclose(r.x, r.y, rel_tol=1e-12, abs_tol=1e-9)
         assert 0 <= r.x <= math.pi * EARTH_RADIUS_KM + 1e-6
-    assert out[-4].x == 0.0
+    assert out[-3].x == 0.0
     assert math.isclose(out[-2].x, math.pi * EARTH_RADIUS_KM, rel_tol=1e-12)
     assert out[-1].x is None
