@@ -83,3 +83,27 @@ def shipping_distance(routes: DataFrame) -> DataFrame:
 def customer_avg_distance(distances: DataFrame) -> DataFrame:
     """Mean non-null distance per person over all routes."""
     return distances.groupBy("customer_unique_id").agg(F.avg("distance_km").alias("avg_distance_km"))
+
+
+def seller_delivery_performance(clean_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller over clean orders: orders and items shipped, share of
+    orders delivered after their estimated date and mean delivery days.
+
+    Each (seller, order) pair is reduced first - an aggregate spread over all
+    tasks by order - so a seller carrying a large share of items still ends
+    in a partial aggregate, never one task holding its rows.
+    """
+    from ..functions.calendar import elapsed_days
+
+    orders = clean_orders.select(
+        "order_id",
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"),
+        elapsed_days("order_purchase_timestamp", "order_delivered_customer_date").alias("days"))
+    pairs = (items.filter(F.col("seller_id").isNotNull())
+             .groupBy("seller_id", "order_id").agg(F.count(F.lit(1)).alias("items"))
+             .join(orders, "order_id"))
+    return pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("items").alias("item_count"),
+        F.avg(F.col("late").cast("double")).alias("late_order_share"),
+        F.avg("days").alias("mean_delivery_days"))

@@ -378,3 +378,15 @@ SELECT customer_unique_id, order_count,
        CAST(CASE WHEN order_count > 1 THEN 1 ELSE 0 END AS BIGINT) AS repeat_buyer, last_purchase
 FROM sums_means
 """
+
+SELLER_DELIVERY_PERFORMANCE_SQL = FACT_CTES + """
+SELECT p.seller_id, count(*) AS order_count, sum(p.items) AS item_count,
+       avg(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1e0 ELSE 0e0 END)
+         AS late_order_share,
+       avg(CAST(floor((epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp))
+                      / 86400000000e0) AS BIGINT)) AS mean_delivery_days
+FROM (SELECT seller_id, order_id, count(*) AS items FROM mkt_order_items
+      WHERE seller_id IS NOT NULL GROUP BY 1, 2) p
+JOIN clean o ON o.order_id = p.order_id
+GROUP BY p.seller_id
+"""

@@ -167,3 +167,11 @@ def attach_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 35-column feature table (lazy; the staged job stores it)."""
     return _plan(spark, data_dir).features()
+
+
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: clean orders and items shipped, late share, mean delivery days."""
+    from ..operators.geo import seller_delivery_performance as perf
+
+    orders = od.preprocessed_orders(_orders(spark, data_dir))
+    return perf(orders, read_table(spark, data_dir, "mkt_order_items"))

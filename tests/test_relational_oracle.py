@@ -40,6 +40,7 @@ CASES = [
     ("customer_category_english", Q.CUSTOMER_CATEGORY_ENGLISH_SQL),
     ("attach_customer_metrics", Q.ATTACH_CUSTOMER_METRICS_SQL),
     ("customer_features", Q.CUSTOMER_FEATURES_SQL),
+    ("seller_delivery_performance", Q.SELLER_DELIVERY_PERFORMANCE_SQL),
 ]
 
 
