@@ -127,3 +127,24 @@ def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame
             .join(cust, "customer_id")
             .withColumn("season", season(F.col("month")))
             .withColumn("fact_rows", F.col("n_items") * F.col("n_payments") * F.col("n_reviews")))
+
+
+def category_revenue_by_month(clean_orders: DataFrame, items: DataFrame, products: DataFrame,
+                              translation: DataFrame) -> DataFrame:
+    """True item revenue per English category and purchase month.
+
+    Items are counted once each - no payment or review fan-out - so
+    ``revenue`` is what the items sold for, unlike the fan-out ``price_sum``
+    of the feature table.  Categories without a translation keep a null name.
+    """
+    orders = clean_orders.select("order_id", "year", "month")
+    tr = translation.select(F.col("product_category_name").alias("_cat"), "product_category_name_english")
+    it = (item_rows(items, products).select("order_id", "product_category_name", "price", "freight_value")
+          .join(tr, F.col("product_category_name") == F.col("_cat"), "left"))
+    per_order = (it.join(orders, "order_id")
+                 .groupBy("product_category_name_english", "year", "month", "order_id")
+                 .agg(F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"),
+                      F.sum("freight_value").alias("freight")))
+    return per_order.groupBy("product_category_name_english", "year", "month").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("items").alias("item_count"),
+        F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight"))

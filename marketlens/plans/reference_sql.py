@@ -390,3 +390,14 @@ FROM (SELECT seller_id, order_id, count(*) AS items FROM mkt_order_items
 JOIN clean o ON o.order_id = p.order_id
 GROUP BY p.seller_id
 """
+
+CATEGORY_REVENUE_BY_MONTH_SQL = FACT_CTES + """
+SELECT t.product_category_name_english, o.year, o.month,
+       count(DISTINCT o.order_id) AS order_count, count(*) AS item_count,
+       sum(i.price) AS revenue, sum(i.freight_value) AS freight
+FROM clean o
+JOIN mkt_order_items i ON i.order_id = o.order_id
+JOIN mkt_products p ON p.product_id = i.product_id
+LEFT JOIN mkt_category_translation t ON t.product_category_name = p.product_category_name
+GROUP BY 1, 2, 3
+"""

@@ -175,3 +175,11 @@ def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame
 
     orders = od.preprocessed_orders(_orders(spark, data_dir))
     return perf(orders, read_table(spark, data_dir, "mkt_order_items"))
+
+
+def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True item revenue, items and orders per English category and month."""
+    from ..operators.fact import category_revenue_by_month as revenue
+
+    t = MarketTables.load(spark, data_dir)
+    return revenue(od.preprocessed_orders(t.orders), t.order_items, t.products, t.category_translation)

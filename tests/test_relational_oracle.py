@@ -41,6 +41,7 @@ CASES = [
     ("attach_customer_metrics", Q.ATTACH_CUSTOMER_METRICS_SQL),
     ("customer_features", Q.CUSTOMER_FEATURES_SQL),
     ("seller_delivery_performance", Q.SELLER_DELIVERY_PERFORMANCE_SQL),
+    ("category_revenue_by_month", Q.CATEGORY_REVENUE_BY_MONTH_SQL),
 ]
 
 
