@@ -401,3 +401,14 @@ JOIN mkt_products p ON p.product_id = i.product_id
 LEFT JOIN mkt_category_translation t ON t.product_category_name = p.product_category_name
 GROUP BY 1, 2, 3
 """
+
+REVIEW_RESPONSE_TIME_SQL = """
+WITH typed AS (""" + TYPED_REVIEW_TIMESTAMPS_SQL + """)
+SELECT c.customer_unique_id, count(*) AS review_count,
+       avg((epoch_us(r.review_answered) - epoch_us(r.review_created)) / 86400e6) AS mean_response_days
+FROM typed r
+JOIN mkt_orders o ON o.order_id = r.order_id
+JOIN mkt_customers c ON c.customer_id = o.customer_id
+WHERE r.review_created IS NOT NULL AND r.review_answered IS NOT NULL
+GROUP BY 1
+"""

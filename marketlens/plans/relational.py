@@ -183,3 +183,16 @@ def category_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = MarketTables.load(spark, data_dir)
     return revenue(od.preprocessed_orders(t.orders), t.order_items, t.products, t.category_translation)
+
+
+def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per person: reviews with valid creation and answer times, and the
+    mean days (exact elapsed time) from creation to answer."""
+    t = MarketTables.load(spark, data_dir)
+    typed = typed_review_timestamps(spark, data_dir).filter(
+        F.col("review_created").isNotNull() & F.col("review_answered").isNotNull())
+    days = F.timestamp_diff("MICROSECOND", F.col("review_created"), F.col("review_answered")) / F.lit(86_400e6)
+    return (typed.join(t.orders.select("order_id", "customer_id"), "order_id")
+            .join(t.customers.select("customer_id", PERSON), "customer_id")
+            .groupBy(PERSON).agg(F.count(F.lit(1)).alias("review_count"),
+                                 F.avg(days).alias("mean_response_days")))

@@ -42,6 +42,7 @@ CASES = [
     ("customer_features", Q.CUSTOMER_FEATURES_SQL),
     ("seller_delivery_performance", Q.SELLER_DELIVERY_PERFORMANCE_SQL),
     ("category_revenue_by_month", Q.CATEGORY_REVENUE_BY_MONTH_SQL),
+    ("review_response_time", Q.REVIEW_RESPONSE_TIME_SQL),
 ]
 
 
