@@ -156,3 +156,28 @@ def translate_category(df: DataFrame, translation: DataFrame,
     tr = translation.select(F.col("product_category_name").alias("_cat"),
                             "product_category_name_english")
     return df.join(tr, df[mode_col] == tr["_cat"], "left").drop("_cat")
+
+
+def cohort_retention(clean_orders: DataFrame, customers: DataFrame,
+                     windows_days: tuple[int, ...] = (90, 180)) -> DataFrame:
+    """Per month of first purchase: persons, and the share who bought again
+    within each window after their first purchase.
+
+    Two partial aggregates per person (first purchase, then whether a later
+    order falls in each window) and one per cohort; a person with many
+    orders never lands whole in one task.
+    """
+    from ..functions.calendar import MICROS_PER_DAY
+
+    orders = (clean_orders.select("customer_id", "order_purchase_timestamp")
+              .join(customers.select("customer_id", PERSON), "customer_id"))
+    first = orders.groupBy(PERSON).agg(F.min("order_purchase_timestamp").alias("first_purchase"))
+    gap = F.timestamp_diff("MICROSECOND", F.col("first_purchase"), F.col("order_purchase_timestamp"))
+    flags = (orders.join(first, PERSON)
+             .groupBy(PERSON, "first_purchase")
+             .agg(*[F.max(F.when((gap > 0) & (gap <= F.lit(d * MICROS_PER_DAY)), 1).otherwise(0))
+                    .alias(f"back_{d}") for d in windows_days]))
+    cohort = F.date_format(F.col("first_purchase"), "yyyy-MM").alias("cohort_month")
+    return flags.groupBy(cohort).agg(
+        F.count(F.lit(1)).alias("persons"),
+        *[F.avg(f"back_{d}").alias(f"repeat_within_{d}d_share") for d in windows_days])

@@ -412,3 +412,23 @@ JOIN mkt_customers c ON c.customer_id = o.customer_id
 WHERE r.review_created IS NOT NULL AND r.review_answered IS NOT NULL
 GROUP BY 1
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = FACT_CTES + """
+, person_orders AS (
+  SELECT c.customer_unique_id, o.order_purchase_timestamp AS ts
+  FROM clean o JOIN mkt_customers c ON c.customer_id = o.customer_id
+), firsts AS (
+  SELECT customer_unique_id, min(ts) AS first_purchase FROM person_orders GROUP BY 1
+), flags AS (
+  SELECT f.customer_unique_id, f.first_purchase,
+         max(CASE WHEN epoch_us(p.ts) - epoch_us(f.first_purchase) > 0
+                   AND epoch_us(p.ts) - epoch_us(f.first_purchase) <= 90 * 86400000000 THEN 1 ELSE 0 END) AS b90,
+         max(CASE WHEN epoch_us(p.ts) - epoch_us(f.first_purchase) > 0
+                   AND epoch_us(p.ts) - epoch_us(f.first_purchase) <= 180 * 86400000000 THEN 1 ELSE 0 END) AS b180
+  FROM firsts f JOIN person_orders p ON p.customer_unique_id = f.customer_unique_id
+  GROUP BY 1, 2
+)
+SELECT strftime(first_purchase, '%Y-%m') AS cohort_month, count(*) AS persons,
+       avg(b90) AS repeat_within_90d_share, avg(b180) AS repeat_within_180d_share
+FROM flags GROUP BY 1
+"""

@@ -196,3 +196,12 @@ def review_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
             .join(t.customers.select("customer_id", PERSON), "customer_id")
             .groupBy(PERSON).agg(F.count(F.lit(1)).alias("review_count"),
                                  F.avg(days).alias("mean_response_days")))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-purchase month: persons and the share buying again within
+    90 and 180 days, over clean orders."""
+    from ..operators.customers import cohort_retention
+
+    t = MarketTables.load(spark, data_dir)
+    return cohort_retention(od.preprocessed_orders(t.orders), t.customers)

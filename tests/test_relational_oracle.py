@@ -43,6 +43,7 @@ CASES = [
     ("seller_delivery_performance", Q.SELLER_DELIVERY_PERFORMANCE_SQL),
     ("category_revenue_by_month", Q.CATEGORY_REVENUE_BY_MONTH_SQL),
     ("review_response_time", Q.REVIEW_RESPONSE_TIME_SQL),
+    ("customer_cohort_retention", Q.CUSTOMER_COHORT_RETENTION_SQL),
 ]
 
 
