@@ -9,6 +9,7 @@ under the same run folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -57,6 +58,17 @@ def workspace(spark: SparkSession, data_dir: str, purpose: str) -> Workspace:
     return Workspace(spark, root, features)
 
 
+def in_parallel(fn, items, workers: int = 4) -> list:
+    """``[fn(x) for x in items]`` with the fits submitted from several
+    threads: each boosting round is a few small Spark jobs, so independent
+    models share the cluster instead of waiting for each other."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 # -- configured models ----------------------------------------------------------
 
 def _train_and_save(ws: Workspace, name: str) -> tr.TrainedModel:
@@ -105,8 +117,10 @@ def model_scorecard(spark: SparkSession, data_dir: str, run_id: str = "scorecard
     under the run, and returns the metrics."""
     ws = workspace(spark, data_dir, "scorecard")
     parts = []
-    for name in SPECS:
-        trained = _train_and_save(ws, name)
+    fitted = in_parallel(lambda name: tr.train(ws.features, SPECS[name]), SPECS)
+    for trained in fitted:
+        name = trained.spec.name
+        ws.models.save(trained.model, name)
         scored = trained.scored.checkpoint()
         trained = tr.TrainedModel(trained.spec, trained.model, scored)
         if trained.spec.task == "classification":
@@ -127,7 +141,10 @@ def model_scorecard(spark: SparkSession, data_dir: str, run_id: str = "scorecard
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance ranking of the three configured models."""
     ws = workspace(spark, data_dir, "importance")
-    parts = [tr.feature_importance(_train_and_save(ws, name)) for name in SPECS]
+    fitted = in_parallel(lambda name: tr.train(ws.features, SPECS[name]), SPECS)
+    for trained in fitted:
+        ws.models.save(trained.model, trained.spec.name)
+    parts = [tr.feature_importance(t) for t in fitted]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -190,19 +207,20 @@ def _regression_baselines(ws: Workspace, target: str, kinds: tuple[str, ...]) ->
     data = _split(ws, spec)
     feats = FREIGHT_BASELINE_FEATURES if target == "freight_value" else DELIVERY_BASELINE_FEATURES
     ada = dict(freight_value=dict(maxIter=56), delivery_time=dict(maxIter=76))[target]
-    out = {}
-    for kind in kinds:
+    def fit(kind: str) -> DataFrame:
         if kind == "linear":
-            out[kind] = _fit_score(data, spec, bl.linear_regression(), features=feats)
-        elif kind == "tree":
-            out[kind] = _fit_score(data, spec, bl.tree_regressor(), features=feats)
-        elif kind == "gbt":
-            out[kind] = _fit_score(data, spec, None)
-        elif kind == "adaboost":
+            return _fit_score(data, spec, bl.linear_regression(), features=feats)
+        if kind == "tree":
+            return _fit_score(data, spec, bl.tree_regressor(), features=feats)
+        if kind == "gbt":
+            return _fit_score(data, spec, None)
+        if kind == "adaboost":
             est = AdaBoostR2Regressor(maxDepth=6, stepSize=0.1, featureSubsetStrategy="7",
                                       minInstancesPerNode=2, seed=spec.seed, **ada)
-            out[kind] = _fit_score(data, spec, est, features=feats)
-    return out
+            return _fit_score(data, spec, est, features=feats)
+        raise ValueError(kind)
+
+    return dict(zip(kinds, in_parallel(fit, kinds)))
 
 
 def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
