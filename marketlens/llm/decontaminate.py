@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import text_or_empty
@@ -91,39 +91,45 @@ def _weights(rows: DataFrame) -> np.ndarray:
     return idf
 
 
-def latent_basis(rows: DataFrame, idf: np.ndarray, rank: int = RANK, rounds: int = 2, seed: int = 7) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix (columns x rank).
+def latent_words(rows: DataFrame, idf: np.ndarray, rank: int = RANK, rounds: int = 2, seed: int = 7) -> np.ndarray:
+    """Weighted latent coordinates of every hashed word column (columns x rank).
 
-    ``rows`` holds a passage's hashed word columns in ``columns``.  Starts
-    from random directions and multiplies them by A'A ``rounds`` times, with
-    the product summed over partitions in a tree; the driver and each task
-    hold one matrix of fixed size, whatever the number of passages.
+    ``rows`` holds a passage's hashed word columns in ``columns``.  Random
+    directions are multiplied ``rounds`` times by A'A, A being the TF-IDF
+    matrix, and made orthogonal: they approach its leading right singular
+    vectors.  Partitions add up their products in a tree, so that the driver
+    and each task hold one matrix of at most ``COLUMNS`` rows, whatever the
+    number of passages.
     """
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((COLUMNS, rank)))[0]
-    vectors = rows.select("columns").rdd.map(lambda r: np.unique(r["columns"], return_counts=True)).cache()
-    for _ in range(rounds):
-        scaled = idf[:, None] * basis
+    used = np.flatnonzero(idf)
+    scale = idf[used].astype(np.float32)
+    basis = np.random.default_rng(seed).standard_normal((len(used), min(rank, len(used))), np.float32)
+
+    def counted(row: Row) -> tuple[np.ndarray, np.ndarray]:
+        columns, counts = np.unique(np.array(row["columns"], int), return_counts=True)
+        telling = idf[columns] > 0
+        return np.searchsorted(used, columns[telling]), counts[telling].astype(np.float32)
 
-        def product(part: Iterable, scaled: np.ndarray = scaled) -> Iterator[np.ndarray]:
+    for _ in range(rounds):
+        def product(part: Iterable[Row], scaled: np.ndarray = scale[:, None] * np.linalg.qr(basis)[0]) -> Iterator[np.ndarray]:
             total = np.zeros_like(scaled)
-            for columns, counts in part:
-                total[columns] += np.outer(counts * idf[columns], counts @ scaled[columns])
+            for places, counts in map(counted, part):
+                total[places] += np.outer(counts * scale[places], counts @ scaled[places])
             yield total
 
-        basis = np.linalg.qr(vectors.mapPartitions(product).treeReduce(np.add))[0]
-    vectors.unpersist()
-    return basis
+        basis = rows.select("columns").rdd.mapPartitions(product).treeReduce(np.add)
+    words = np.zeros((COLUMNS, basis.shape[1]), np.float32)
+    words[used] = scale[:, None] * np.linalg.qr(basis)[0]
+    return words
 
 
 class _Search:
     """Looks for one block of passages in Arrow batches of (id, text)."""
 
-    def __init__(self, block: list[Passage], idf: np.ndarray, basis: np.ndarray, cosine: float, order: float,
-                 answer: float):
+    def __init__(self, block: list[Passage], latent: np.ndarray, cosine: float, order: float, answer: float):
         self.block, self.cosine, self.order, self.answer = block, cosine, order, answer
-        self.words = sorted({w for p in block for w in p.words if idf[word_column(w)] > 0})
-        columns = [word_column(w) for w in self.words]
-        self.rows = (idf[columns, None] * basis[columns]).astype(np.float32)
+        self.words = sorted({w for p in block for w in p.words if latent[word_column(w)].any()})
+        self.rows = latent[[word_column(w) for w in self.words]]
         vectors = np.array([p.vector for p in block], np.float32)
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.vectors = vectors / self.lengths[:, None]
@@ -219,21 +225,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     found = spark.createDataFrame([], result)
     if numbered.isEmpty():
         return found
-    idf = _weights(numbered)
-    basis = latent_basis(numbered, idf)
+    latent = latent_words(numbered, _weights(numbered))
     source = docs.select(F.col(f"`{doc_id}`").alias("id"), text_or_empty(text).alias("text"))
     rows, part = numbered.toLocalIterator(), []
 
     def searched(part: list[Passage]) -> DataFrame:
-        hits = source.mapInArrow(_Search(part, idf, basis, cosine, order, answer_share),
+        hits = source.mapInArrow(_Search(part, latent, cosine, order, answer_share),
                                  f"id {docs.schema[doc_id].dataType.simpleString()}, passage int, cosine double, overlap double")
         names = spark.createDataFrame([(i, p.item_id) for i, p in enumerate(part)], f"passage int, item {item_type}")
         return hits.join(F.broadcast(names), "passage").select(
             F.col("id").alias(doc_id), F.col("item").alias(item_id), "cosine", "overlap")
 
     for row in rows:
-        columns, counts = np.unique(row["columns"], return_counts=True)
-        part.append(Passage(row["id"], row["words"], row["answers"], counts @ (idf[columns, None] * basis[columns])))
+        part.append(Passage(row["id"], row["words"], row["answers"], latent[row["columns"]].sum(axis=0)))
         if len(part) == block:
             found, part = found.union(searched(part)), []
     return found.union(searched(part)) if part else found
