@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,23 +172,26 @@ def _matches(length: int):
     return matches
 
 
-def cut_spans(text: str, starts: list[int] | None, ends: list[int] | None) -> tuple[int, int, int, bytes]:
-    """Bytes, removed bytes, removed runs and remaining bytes of one text."""
+def cut_spans(text: str, starts: list[int] | None, ends: list[int] | None, gone: bool) -> tuple[int, int, int, bytes]:
+    """Bytes, removed bytes, removed runs and remaining bytes of one text, all of which may be ``gone``."""
     raw = text.encode()
+    if gone:
+        return len(raw), len(raw), 1, b""
     if starts is None or not len(starts):
         return len(raw), 0, 0, raw
     change = np.zeros(len(raw) + 1, np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, ends, -1)
-    gone = np.cumsum(change[:-1]) > 0
-    runs = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
-    return len(raw), int(gone.sum()), runs, np.frombuffer(raw, np.uint8)[~gone].tobytes()
+    out = np.cumsum(change[:-1]) > 0
+    runs = int(np.count_nonzero(out[1:] & ~out[:-1])) + int(out[0])
+    return len(raw), int(out.sum()), runs, np.frombuffer(raw, np.uint8)[~out].tobytes()
 
 
 @F.pandas_udf(T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_removed", T.LongType()),
                             T.StructField("n_spans", T.LongType()), T.StructField("kept", T.BinaryType())]))
-def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([cut_spans(*row) for row in zip(texts, starts, ends)], columns=["n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, gone: pd.Series) -> pd.DataFrame:
+    rows = [cut_spans(*row) for row in zip(texts, starts, ends, gone)]
+    return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
@@ -198,23 +202,28 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     names are replaced.  Null texts are empty; texts under ``length`` bytes
     stay whole; rows with the same id are one document as far as matches go;
     rows without an id come after all others; an empty table stays empty.
+
+    Equal texts are known by a 64-bit hash.  Only the first document of each
+    is searched, and its copies go whole, so that a large group of copies
+    costs no more than one text.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
-    row_key = F.xxhash64(F.col(f"`{doc_id}`"), text_or_empty(text))
-    last = (1 << 63) - 1
-    whole = docs.select(row_key.alias("row"), F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit(last)).alias("doc"),
-                        text_or_empty(text).alias("text"))
+    key, first, starts, ends, cut = (spare_name(n, docs) for n in ("text_hash", "first", "starts", "ends", "cut"))
+    place = F.coalesce(F.col(f"`{doc_id}`").cast("long"), F.lit((1 << 63) - 1))
+    keyed = docs.withColumn(key, F.xxhash64(text_or_empty(text)))
 
     def all_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(anchors(t.encode(), length)[0]) for t in batch["text"].to_pylist()]
-            rows = np.repeat(batch["row"].to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.array([], np.int64)])), pa.array(rows)], ["anchor", "row"])
+            texts = np.repeat(batch["key"].to_numpy(), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.array([], np.int64)])), pa.array(texts)],
+                                             ["anchor", "key"])
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row, doc, raw, shared in zip(*(batch[c].to_pylist() for c in ("row", "doc", "text", "shared"))):
+            firsts = batch.filter(pc.equal(batch["doc"], batch["first"]))  # copies are settled without a search
+            for row, doc, raw, shared in zip(*(firsts[c].to_pylist() for c in ("key", "doc", "text", "shared"))):
                 raw = raw.encode()
                 hashes, firsts, lasts = anchors(raw, length)
                 keep = np.isin(hashes, shared)
@@ -226,17 +235,22 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
             yield _segment_batch(out)
 
     by_anchor = Window.partitionBy("anchor")
-    shared = (whole.select("row", "text").mapInArrow(all_anchors, "anchor long, row long")
-              .withColumns({"least": F.min("row").over(by_anchor), "most": F.max("row").over(by_anchor)})
-              .where("least < most").groupBy("row").agg(F.collect_set("anchor").alias("shared")))
-    sent = whole.join(shared, "row").mapInArrow(segments, "anchor long, doc long, row long, start long, segment binary")
+    shared = (keyed.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+              .mapInArrow(all_anchors, f"anchor long, `{key}` long")
+              .withColumns({"least": F.min(key).over(by_anchor), "most": F.max(key).over(by_anchor)})
+              .where("least < most").groupBy(key).agg(F.collect_set("anchor").alias("shared_anchors_")))
+    firsts = keyed.groupBy(key).agg(F.min(place).alias(first))
+    # joined by the text's hash alone, so that the exchange of texts serves the last join too
+    sent = (keyed.join(shared.join(firsts, key), key)
+            .select(F.col(key).alias("key"), place.alias("doc"), F.col(first).alias("first"), text_or_empty(text).alias("text"),
+                    F.col("shared_anchors_").alias("shared"))
+            .mapInArrow(segments, "anchor long, doc long, row long, start long, segment binary"))
     spans = (sent.repartition("anchor").sortWithinPartitions("anchor", "doc")
              .mapInArrow(_matches(length), "row long, from long, to long")
-             .groupBy("row").agg(F.collect_list("from").alias("starts"), F.collect_list("to").alias("ends")))
-    row, starts, ends, cut = (spare_name(n, docs) for n in ("row", "starts", "ends", "cut"))
-    spans = spans.select(F.col("row").alias(row), F.col("starts").alias(starts), F.col("ends").alias(ends))
-    return (docs.withColumn(row, row_key).join(spans, row, "left")
-            .withColumn(cut, _cut(text_or_empty(text), F.col(starts), F.col(ends)))
+             .groupBy(F.col("row").alias(key)).agg(F.collect_list("from").alias(starts), F.collect_list("to").alias(ends)))
+    gone = (place > F.col(first)) & (F.octet_length(text_or_empty(text)) >= length)
+    return (keyed.join(firsts.join(spans, key, "left"), key)
+            .withColumn(cut, _cut(text_or_empty(text), F.col(starts), F.col(ends), gone))
             .select(*[f"`{c}`" for c in docs.columns], f"{cut}.n_bytes", f"{cut}.n_removed", f"{cut}.n_spans", f"{cut}.kept"))
 
 
