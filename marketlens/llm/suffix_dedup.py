@@ -214,6 +214,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     def all_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.equal(batch["doc"], batch["first"]))  # copies are settled without a search
             found = [np.unique(anchors(t.encode(), length)[0]) for t in batch["text"].to_pylist()]
             texts = np.repeat(batch["key"].to_numpy(), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.array([], np.int64)])), pa.array(texts)],
@@ -222,7 +223,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            firsts = batch.filter(pc.equal(batch["doc"], batch["first"]))  # copies are settled without a search
+            firsts = batch.filter(pc.equal(batch["doc"], batch["first"]))
             for row, doc, raw, shared in zip(*(firsts[c].to_pylist() for c in ("key", "doc", "text", "shared"))):
                 raw = raw.encode()
                 hashes, firsts, lasts = anchors(raw, length)
@@ -235,15 +236,13 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
             yield _segment_batch(out)
 
     by_anchor = Window.partitionBy("anchor")
-    shared = (keyed.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-              .mapInArrow(all_anchors, f"anchor long, `{key}` long")
+    firsts = keyed.groupBy(key).agg(F.min(place).alias(first))
+    columns = [F.col(key).alias("key"), place.alias("doc"), F.col(first).alias("first"), text_or_empty(text).alias("text")]
+    # every join is by the text's hash alone, so that one exchange of the texts serves them all
+    shared = (keyed.join(firsts, key).select(*columns).mapInArrow(all_anchors, f"anchor long, `{key}` long")
               .withColumns({"least": F.min(key).over(by_anchor), "most": F.max(key).over(by_anchor)})
               .where("least < most").groupBy(key).agg(F.collect_set("anchor").alias("shared_anchors_")))
-    firsts = keyed.groupBy(key).agg(F.min(place).alias(first))
-    # joined by the text's hash alone, so that the exchange of texts serves the last join too
-    sent = (keyed.join(shared.join(firsts, key), key)
-            .select(F.col(key).alias("key"), place.alias("doc"), F.col(first).alias("first"), text_or_empty(text).alias("text"),
-                    F.col("shared_anchors_").alias("shared"))
+    sent = (keyed.join(shared.join(firsts, key), key).select(*columns, F.col("shared_anchors_").alias("shared"))
             .mapInArrow(segments, "anchor long, doc long, row long, start long, segment binary"))
     spans = (sent.repartition("anchor").sortWithinPartitions("anchor", "doc")
              .mapInArrow(_matches(length), "row long, from long, to long")
