@@ -137,6 +137,7 @@ class MedianBoostRegressor:
             nxt = leafed.select("features", "_y", (F.col("_pred") + F.lit(self.stepSize)
                                                    * F.coalesce(F.element_at(m, F.col("_l")), F.lit(0.0))).alias("_pred"))
             nxt = nxt.checkpoint() if (r + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
+            nxt.count()  # stored before the round it is built from is released
             data.unpersist()
             data = nxt
             trees.append(tree.setPredictionCol(f"_tree{r}").setLeafCol(f"_leaf{r}"))
@@ -156,17 +157,18 @@ class AdaBoostR2Regressor:
         self.seed, self.labelCol = seed, labelCol
 
     def fit_stages(self, encoded: DataFrame) -> list:
-        data = encoded.select("features", F.col(self.labelCol).cast("double").alias("_y"),
-                              F.lit(1.0).alias("_w")).persist()
+        held = data = encoded.select("features", F.col(self.labelCol).cast("double").alias("_y"),
+                                     F.lit(1.0).alias("_w")).persist()
         trees, weights = [], []
         for r in range(self.maxIter):
             tree = single_tree(self.maxDepth, self.minInstancesPerNode, self.featureSubsetStrategy,
                                self.seed + r, "_y", weightCol="_w").fit(data)
             pred = tree.transform(data).withColumn("_err", F.abs(F.col("prediction") - F.col("_y")))
-            emax = pred.agg(F.max("_err")).first()[0] or 0.0
+            row = pred.agg(F.max("_err").alias("emax"),
+                           (F.sum(F.col("_w") * F.col("_err")) / F.sum("_w")).alias("mean")).first()
+            emax = row["emax"] or 0.0
             loss = (F.col("_err") / F.lit(emax)) if emax > 0 else F.lit(0.0)
-            row = pred.agg((F.sum(F.col("_w") * loss) / F.sum("_w")).alias("m")).first()
-            m = float(row["m"] or 0.0)
+            m = float(row["mean"]) / emax if emax > 0 else 0.0
             if m <= 0.0:
                 trees.append(tree)
                 weights.append(1.0)
@@ -181,11 +183,10 @@ class AdaBoostR2Regressor:
             weights.append(self.stepSize * math.log(1.0 / beta))
             upd = pred.select("features", "_y", (F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - loss)
                                                                      * F.lit(self.stepSize))).alias("_w"))
-            total = upd.agg(F.sum("_w"), F.count(F.lit(1))).first()
-            upd = upd.withColumn("_w", F.col("_w") * F.lit(float(total[1]) / float(total[0])))
             upd = upd.checkpoint() if (r + 1) % CHECKPOINT_EVERY == 0 else upd.persist()
-            data.unpersist()
-            data = upd
-        data.unpersist()
+            total = upd.agg(F.sum("_w"), F.count(F.lit(1))).first()  # also stores the new weights
+            held.unpersist()
+            held, data = upd, upd.withColumn("_w", F.col("_w") * F.lit(float(total[1]) / float(total[0])))
+        held.unpersist()
         stages = [t.setPredictionCol(f"_tree{r}") for r, t in enumerate(trees)]
         return stages + [WeightedMedianCombiner(weights=weights)]

@@ -24,7 +24,10 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """(target, p, value): linear interpolation between the sorted values at
-    position p · (count − 1), as in the usual 'linear' definition."""
+    position p · (count − 1), as in the usual 'linear' definition.
+
+    Rows are counted per distinct value before anything is sorted, so a value
+    that most rows have is one row there."""
     vals = _long_values(df, columns)
     counts = vals.groupBy("target").agg(F.count(F.lit(1)).alias("n"))
     # Needed 1-based positions per target and p (one row per target and p).
@@ -32,11 +35,15 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
             .withColumn("h", F.col("p") * (F.col("n") - 1))
             .withColumn("lo", F.floor("h") + 1).withColumn("hi", F.ceil("h") + 1)
             .withColumn("frac", F.col("h") - F.floor("h")))
-    ranked = running_totals(quantile_buckets(vals, ["target"], "v", 64), ["target"], "_bucket",
-                            [F.col("v")])
+    per_value = vals.groupBy("target", "v").agg(F.count(F.lit(1)).alias("freq"))
+    ranked = running_totals(quantile_buckets(per_value, ["target"], "v", 64), ["target"], "_bucket",
+                            [F.col("v")], ["freq"]).drop("_position")
     wanted = need.select("target", F.col("lo").alias("_position")).union(
         need.select("target", F.col("hi").alias("_position"))).distinct()
-    picked = ranked.join(wanted, ["target", "_position"]).select("target", "_position", "v")
+    # One row per target and wanted position.
+    here = F.col("_position").between(F.col("_cum_freq") - F.col("freq") + 1, F.col("_cum_freq"))
+    picked = (ranked.join(F.broadcast(wanted.withColumnRenamed("target", "_t")), (F.col("target") == F.col("_t")) & here)
+              .select("target", "_position", "v"))
     lo = picked.select("target", F.col("_position").alias("lo"), F.col("v").alias("v_lo"))
     hi = picked.select("target", F.col("_position").alias("hi"), F.col("v").alias("v_hi"))
     return (need.join(lo, ["target", "lo"]).join(hi, ["target", "hi"])

@@ -61,15 +61,19 @@ def quantile_buckets(df: DataFrame, groups: Sequence[str], value: str, buckets:
                      descending: bool = False) -> DataFrame:
     """Add ``_bucket``: the approximate-quantile range of ``value`` within its
     group, numbered along ascending (or descending) ``value``.  Equal values
-    always share a bucket."""
+    always share a bucket.
+
+    The bounds (one row per group) are stored before use: the sketch behind
+    them depends on the order in which partitions are merged, so computing
+    them again for another branch of the plan could give other buckets."""
     probs = [i / buckets for i in range(1, buckets)]
     groups = list(groups)
     approx = F.percentile_approx(value, probs, 10000)
     if groups:
-        joined = df.join(df.groupBy(*groups).agg(approx.alias("_bounds")), groups)
+        joined = df.join(F.broadcast(df.groupBy(*groups).agg(approx.alias("_bounds")).checkpoint()), groups)
         bounds = F.col("_bounds")
     else:
-        joined, bounds = df, df.agg(approx).scalar()
+        joined, bounds = df, F.array(*map(F.lit, df.agg(approx).first()[0] or [])).cast("array<double>")
     v = F.col(value)
     if descending:
         b = F.size(F.filter(bounds, lambda x: x > v))

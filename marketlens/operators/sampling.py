@@ -80,7 +80,7 @@ def balanced_class_weights(df: DataFrame, label: str) -> DataFrame:
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_c"))
     n = df.agg(F.count(F.lit(1))).scalar()
     k = counts.agg(F.count(F.lit(1))).scalar()
-    return (df.join(counts, label)
+    return (df.join(F.broadcast(counts), label)  # one row per class
             .withColumn("weight", n.cast("double") / (k * F.col("_n_c")))
             .drop("_n_c"))
 

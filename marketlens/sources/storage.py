@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -25,3 +26,9 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared root for one run of ``purpose``."""
     return f"{shared_root(spark)}/marketlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def reraise_unless_missing(error: AnalysisException) -> None:
+    """Pass over the error of reading a path that does not exist; raise any other."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
