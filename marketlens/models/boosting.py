@@ -121,28 +121,27 @@ class MedianBoostRegressor:
     def fit_stages(self, encoded: DataFrame) -> list:
         y = self.labelCol
         init = _label_median(encoded, y)
-        data = encoded.select("features", F.col(y).cast("double").alias("_y"),
-                              F.lit(init).alias("_pred")).persist()
+        held = data = encoded.select("features", F.col(y).cast("double").alias("_y"),
+                                     F.lit(init).alias("_pred")).persist()
         trees, leaf_values = [], []
         for r in range(self.maxIter):
             work = data.withColumn("_g", F.signum(F.col("_y") - F.col("_pred")))
             tree = single_tree(self.maxDepth, self.minInstancesPerNode, self.featureSubsetStrategy,
                                self.seed + r, "_g").setLeafCol("_leaf").fit(work)
-            leafed = tree.transform(work).withColumn("_l", _leaf("_leaf"))
+            leafed = tree.transform(work).select("features", "_y", "_pred", _leaf("_leaf").alias("_l"))
+            leafed = leafed.checkpoint() if (r + 1) % CHECKPOINT_EVERY == 0 else leafed.persist()
             vals = (leafed.groupBy("_l")
                     .agg(F.percentile_approx(F.col("_y") - F.col("_pred"), 0.5, 100_000).alias("v"))
-                    .collect())
+                    .collect())  # also stores the round, before the one it is built from is released
+            held.unpersist()
+            held = leafed
             table = [[int(row["_l"]), float(row["v"])] for row in vals]
             m = F.create_map(*[x for leaf, v in table for x in (F.lit(leaf), F.lit(v))])
-            nxt = leafed.select("features", "_y", (F.col("_pred") + F.lit(self.stepSize)
-                                                   * F.coalesce(F.element_at(m, F.col("_l")), F.lit(0.0))).alias("_pred"))
-            nxt = nxt.checkpoint() if (r + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
-            nxt.count()  # stored before the round it is built from is released
-            data.unpersist()
-            data = nxt
+            data = leafed.select("features", "_y", (F.col("_pred") + F.lit(self.stepSize)
+                                                    * F.coalesce(F.element_at(m, F.col("_l")), F.lit(0.0))).alias("_pred"))
             trees.append(tree.setPredictionCol(f"_tree{r}").setLeafCol(f"_leaf{r}"))
             leaf_values.append(table)
-        data.unpersist()
+        held.unpersist()
         return trees + [MedianBoostCombiner(init=init, rate=self.stepSize, leafValues=leaf_values)]
 
 

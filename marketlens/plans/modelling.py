@@ -9,7 +9,6 @@ under the same run folder.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -20,6 +19,7 @@ from ..models import baselines as bl
 from ..models import training as tr
 from ..models import tuning as tu
 from ..models.boosting import AdaBoostR2Regressor
+from ..models.concurrency import in_parallel
 from ..models.specs import (DELIVERY_BASELINE_FEATURES, FREIGHT_BASELINE_FEATURES, SPECS,
                             ModelSpec)
 from ..models.store import ModelStore
@@ -58,17 +58,6 @@ def workspace(spark: SparkSession, data_dir: str, purpose: str) -> Workspace:
     return Workspace(spark, root, features)
 
 
-def in_parallel(fn, items, workers: int = 4) -> list:
-    """``[fn(x) for x in items]`` with the fits submitted from several
-    threads: each boosting round is a few small Spark jobs, so independent
-    models share the cluster instead of waiting for each other."""
-    items = list(items)
-    if len(items) <= 1:
-        return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
-        return list(pool.map(fn, items))
-
-
 # -- configured models ----------------------------------------------------------
 
 def _train_and_save(ws: Workspace, name: str) -> tr.TrainedModel:
@@ -254,16 +243,24 @@ def _comparison(scored: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def freight_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = workspace(spark, data_dir, "freight_comparison")
+def compare_freight_models(ws: Workspace) -> DataFrame:
     return _comparison(_regression_baselines(ws, "freight_value", ("linear", "tree", "gbt", "adaboost")))
 
 
-def delivery_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = workspace(spark, data_dir, "delivery_comparison")
+def compare_delivery_models(ws: Workspace) -> DataFrame:
     return _comparison(_regression_baselines(ws, "delivery_time", ("tree", "gbt", "adaboost")))
 
 
+def freight_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear model, single tree, boosted trees and AdaBoost for mean freight value."""
+    return compare_freight_models(workspace(spark, data_dir, "freight_comparison"))
+
+
+def delivery_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single tree, boosted trees and AdaBoost for mean delivery days."""
+    return compare_delivery_models(workspace(spark, data_dir, "delivery_comparison"))
+
+
 # -- searches -------------------------------------------------------------------
 
 def _encoded_train_with_folds(data: DataFrame, spec: ModelSpec, k: int) -> DataFrame:
@@ -292,8 +289,11 @@ def random_search(spark: SparkSession, data_dir: str, search: str = "repeat_buye
 
 def repeat_buyer_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted tree, grid-searched tree and boosted model on one split."""
+    return compare_repeat_buyer_models(workspace(spark, data_dir, "repeat_comparison"))
+
+
+def compare_repeat_buyer_models(ws: Workspace) -> DataFrame:
     spec = SPECS["repeat_buyer"]
-    ws = workspace(spark, data_dir, "repeat_comparison")
     data = _split(ws, spec)
     scored = {"tree": _weighted_tree_scores(data, spec), "gbt": _fit_score(data, spec, None)}
     best = tu.tree_grid_search(_encoded_train_with_folds(data, spec, 5)).best_model

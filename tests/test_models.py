@@ -136,3 +136,13 @@ def test_tree_grid_search_picks_best(spark, monkeypatch):
     best = [r for r in rows if r.is_best][0]
     assert best.mean_accuracy == max(r.mean_accuracy for r in rows)
     assert isinstance(PipelineModel([res.best_model]), PipelineModel)
+
+
+def test_shorter_boosted_model_is_the_start_of_a_longer_one(spark):
+    rows = [(n, x1, x2, c, float(y > 2.0)) for n, x1, x2, c, y in _rows(200)]
+    data = _df(spark, rows)
+    encoded = tr.make_encoder(data, CLS.features, CLS.encoding).fit(data).transform(data.withColumn("label", F.col("y")))
+    setting = {"max_depth": 2, "max_features": 2, "min_samples_leaf": 2, "min_samples_split": 2, "learning_rate": 0.2}
+    short, long = (tu._gbt_classifier({**setting, "n_estimators": n}, 5).fit(encoded) for n in (2, 5))
+    assert tu.boosted_accuracies(long, encoded, [2, 5]) == pytest.approx(
+        tu.boosted_accuracies(short, encoded, [2]) | tu.boosted_accuracies(long, encoded, [5]))
