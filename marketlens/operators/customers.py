@@ -20,7 +20,7 @@ collects a person's rows into one buffer:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import safe_ratio
@@ -163,6 +163,9 @@ def cohort_retention(clean_orders: DataFrame, customers: DataFrame,
     """Per month of first purchase: persons, and the share who bought again
     within each window after their first purchase.
 
+    A share is null until its window has passed for everyone in the cohort,
+    counted to the last order there is; until then it would read too low.
+
     Two partial aggregates per person (first purchase, then whether a later
     order falls in each window) and one per cohort; a person with many
     orders never lands whole in one task.
@@ -175,9 +178,15 @@ def cohort_retention(clean_orders: DataFrame, customers: DataFrame,
     gap = F.timestamp_diff("MICROSECOND", F.col("first_purchase"), F.col("order_purchase_timestamp"))
     flags = (orders.join(first, PERSON)
              .groupBy(PERSON, "first_purchase")
-             .agg(*[F.max(F.when((gap > 0) & (gap <= F.lit(d * MICROS_PER_DAY)), 1).otherwise(0))
+             .agg(F.max("order_purchase_timestamp").alias("last_order"),
+                  *[F.max(F.when((gap > 0) & (gap <= F.lit(d * MICROS_PER_DAY)), 1).otherwise(0))
                     .alias(f"back_{d}") for d in windows_days]))
     cohort = F.date_format(F.col("first_purchase"), "yyyy-MM").alias("cohort_month")
-    return flags.groupBy(cohort).agg(
-        F.count(F.lit(1)).alias("persons"),
-        *[F.avg(f"back_{d}").alias(f"repeat_within_{d}d_share") for d in windows_days])
+    cohorts = flags.groupBy(cohort).agg(
+        F.count(F.lit(1)).alias("persons"), F.max("last_order").alias("last_order"),
+        *[F.avg(f"back_{d}").alias(f"back_{d}") for d in windows_days])
+    data_end = F.to_date(F.max("last_order").over(Window.partitionBy()))  # over one row a month
+    cohort_end = F.add_months(F.to_date(F.concat("cohort_month", F.lit("-01"))), 1)
+    return cohorts.select("cohort_month", "persons", *[
+        F.when(data_end >= F.date_add(cohort_end, d), F.col(f"back_{d}")).alias(f"repeat_within_{d}d_share")
+        for d in windows_days])

@@ -428,7 +428,12 @@ CUSTOMER_COHORT_RETENTION_SQL = FACT_CTES + """
   FROM firsts f JOIN person_orders p ON p.customer_unique_id = f.customer_unique_id
   GROUP BY 1, 2
 )
-SELECT strftime(first_purchase, '%Y-%m') AS cohort_month, count(*) AS persons,
-       avg(b90) AS repeat_within_90d_share, avg(b180) AS repeat_within_180d_share
-FROM flags GROUP BY 1
+, cohorts AS (
+  SELECT date_trunc('month', first_purchase) AS month, count(*) AS persons, avg(b90) AS b90, avg(b180) AS b180
+  FROM flags GROUP BY 1
+), data_end AS (SELECT max(ts) AS ts FROM person_orders)
+SELECT strftime(month, '%Y-%m') AS cohort_month, persons,
+       CASE WHEN ts >= month + INTERVAL 1 MONTH + INTERVAL 90 DAY THEN b90 END AS repeat_within_90d_share,
+       CASE WHEN ts >= month + INTERVAL 1 MONTH + INTERVAL 180 DAY THEN b180 END AS repeat_within_180d_share
+FROM cohorts, data_end
 """

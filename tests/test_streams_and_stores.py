@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.profiling import exact_quantiles
 from marketlens.sources.versioned_table import VersionedTable
+from marketlens.streaming.jobs import JSON_TIMES
 from marketlens.streaming.sources import run_to_completion, table_stream
 
 
@@ -43,3 +44,10 @@ def test_quantiles_of_a_dominant_value(spark):
         got = exact_quantiles(frame.repartition(partitions), ["x"], [0.25, 0.5, 0.9]).collect()
         expected = frame.toPandas()["x"].quantile([0.25, 0.5, 0.9])
         assert {r.p: r.value for r in got} == pytest.approx(expected.to_dict())
+
+
+def test_rows_in_transit_keep_microseconds(spark):
+    row = spark.sql("SELECT timestamp'2023-01-02 03:04:05.123456' AS t, timestamp_ntz'2023-01-02 03:04:05.654321' AS n")
+    sent = row.select(F.to_json(F.struct("t", "n"), JSON_TIMES).alias("row"))
+    back = sent.select(F.from_json("row", row.schema, JSON_TIMES).alias("r")).select("r.*")
+    assert back.collect() == row.collect()
