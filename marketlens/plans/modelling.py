@@ -271,12 +271,25 @@ def _encoded_train_with_folds(data: DataFrame, spec: ModelSpec, k: int) -> DataF
     return encoder.transform(folded).checkpoint()
 
 
+def _searched_tree(data: DataFrame, spec: ModelSpec) -> tuple[DataFrame, PipelineModel]:
+    """The search's table, and its best tree as a model of raw feature rows."""
+    found = tu.tree_grid_search(_encoded_train_with_folds(data, spec, 5))
+    train = data.filter(F.col("split") == "train")
+    encoder = tr.make_encoder(train, spec.features, spec.encoding).fit(train)
+    return found.table, PipelineModel([encoder, found.best_model])
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 288 tree settings for repeat buyers, 5-fold accuracy; the best is
-    refitted on all training rows."""
+    refitted on all training rows, saved, and its metrics are stored with the run."""
     spec = SPECS["repeat_buyer"]
-    data = _split(workspace(spark, data_dir, "grid_search"), spec)
-    return tu.tree_grid_search(_encoded_train_with_folds(data, spec, 5)).table
+    ws = workspace(spark, data_dir, "grid_search")
+    data = _split(ws, spec)
+    table, model = _searched_tree(data, spec)
+    ws.models.save(model, "repeat_buyer_tree")
+    scored = tr.score(model, data, spec.task, keep=("split", "label"))
+    store_table(ev.classification_metrics(scored), ws.reports, "repeat_buyer_tree_metrics", "grid_search")
+    return table
 
 
 def random_search(spark: SparkSession, data_dir: str, search: str = "repeat_buyer") -> DataFrame:
@@ -296,10 +309,7 @@ def compare_repeat_buyer_models(ws: Workspace) -> DataFrame:
     spec = SPECS["repeat_buyer"]
     data = _split(ws, spec)
     scored = {"tree": _weighted_tree_scores(data, spec), "gbt": _fit_score(data, spec, None)}
-    best = tu.tree_grid_search(_encoded_train_with_folds(data, spec, 5)).best_model
-    train = data.filter(F.col("split") == "train")
-    encoder = tr.make_encoder(train, spec.features, spec.encoding).fit(train)
-    scored["grid_tree"] = tr.score(PipelineModel([encoder, best]), data, spec.task, keep=("split", "label"))
+    scored["grid_tree"] = tr.score(_searched_tree(data, spec)[1], data, spec.task, keep=("split", "label"))
     parts = []
     for k, sc in scored.items():
         sc = sc.checkpoint()
