@@ -3,8 +3,9 @@
 Pages of one host repeat the same menus, boxes and notices.  Every element
 subtree is hashed, Spark counts on how many pages of the host each hash
 occurs, and subtrees that recur on many pages are deleted.  Elements whose
-tag or class names them as page furniture go in any case; paragraphs inside
-an article always stay, however often they are quoted elsewhere.
+tag or class names them as page furniture go in any case.  An article's own
+words may recur as well, in quotations, table cells or list items, so inside
+an article only boxes go that recur and also look like furniture.
 """
 
 from __future__ import annotations
@@ -38,12 +39,19 @@ BLOCK_TAGS = frozenset("""
     address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li
     main ol p pre section summary table tbody td tfoot th thead tr ul
 """.split()) | FURNITURE_TAGS
+#: Elements inside an article that may be boxes of the site, and words in class, id or role that hint at one.
+BOX_TAGS = frozenset("center details div dl fieldset ol section table ul".split())
+BOX_WORDS = frozenset("""
+    author box boxes byline follow links module more newest panel popular print recommended tags teaser teasers tools trending
+""".split())
+#: Links from which on a box with most of its text in links is a menu.
+MENU_LINKS = 3
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same group closes, and what bounds the search for them.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Elements that hold a page's own words: repeated ones are quotations, not template.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre article main body html".split())
+#: Elements that hold the whole page or article.
+PAGE_TAGS = frozenset("article main body html".split())
 
 _TOKEN = re.compile(r"""
       <!--.*?(?:-->|\Z)
@@ -60,21 +68,29 @@ class Element:
     parent: Element | None = None
     furniture: bool = False
     in_article: bool = False
+    named_box: bool = False
     hash: int = 0
     parts: list[str] = field(default_factory=list)
+    #: Characters of text, those of them in links, and links.
+    chars: int = 0
+    linked: int = 0
+    links: int = 0
 
     def removable(self) -> bool:
         """Whether recurrence on other pages makes this element template."""
-        return not (self.tag in ("article", "main", "body", "html") or self.in_article and self.tag in PROSE_TAGS)
+        if self.tag in PAGE_TAGS or not self.in_article:
+            return self.tag not in PAGE_TAGS
+        return self.tag in BOX_TAGS and (self.named_box or self.links >= MENU_LINKS and 2 * self.linked > self.chars)
+
+
+def has_name(attributes: str, words: frozenset[str]) -> bool:
+    """Whether class, id or role contain one of ``words``."""
+    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
+    return bool(names) and not words.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def is_furniture(tag: str, attributes: str) -> bool:
-    if tag in FURNITURE_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return bool(names) and not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    return tag in FURNITURE_TAGS or tag not in PAGE_TAGS and has_name(attributes, FURNITURE_WORDS)
 
 
 def parse(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
@@ -98,11 +114,17 @@ def parse(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
             if here.parts:
                 here.parent.parts.append(f"{here.hash}")
             here.parts = []
+            if here.tag == "a":
+                here.linked, here.links = here.chars, here.links + 1
+            here.parent.chars += here.chars
+            here.parent.linked += here.linked
+            here.parent.links += here.links
             here = here.parent
 
     for token in _TOKEN.finditer(html):
         if (chars := token["text"]) is not None:
             text.append(unescape(chars))
+            here.chars += len(chars.strip())
             continue
         tag = (token["tag"] or "").lower()
         if not tag:
@@ -125,8 +147,9 @@ def parse(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
                 match = match.parent
             if match.tag in ends:
                 close(match.parent)
-        here = Element(tag, here, here.furniture or is_furniture(tag, token["attributes"]),
-                       here.in_article or here.tag in ("article", "main"))
+        in_article = here.in_article or here.tag in ("article", "main")
+        here = Element(tag, here, here.furniture or is_furniture(tag, token["attributes"]), in_article,
+                       in_article and tag in BOX_TAGS and has_name(token["attributes"], BOX_WORDS))
         elements.append(here)
     flush()
     close(top)
@@ -173,7 +196,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", mi
     """``pages`` with their main ``text``; an input column of that name is replaced.
 
     A subtree is template if it occurs on at least ``min_pages`` pages and
-    ``min_share`` of the pages of its host.  Null and empty pages have an
+    ``min_share`` of the pages of its host; inside an article, only if it is
+    also named as a box or mostly links.  Null and empty pages have an
     empty text; unclosed and stray tags are tolerated; pages without a host
     form one site; repeated rows count as pages of their own; an empty table
     stays empty.

@@ -90,6 +90,15 @@ def test_page_text(spark):
     assert html_text.extract_main_text(spark.createDataFrame([], "url string, html string, text string")).count() == 0
 
 
+def test_recurring_words_of_an_article_stay(spark):
+    page = lambda i: f"""<body><div>Site notice</div><article><h1>Dish {i}</h1><p><b>Serves four people.<br><p>Step {i}
+        <ul><li>Salt<li><a href=/w>Water</a></ul><table><caption>Vegan</caption><tr><td>Yes<td>{i} g</table>
+        <ul><li><a href=/a>Soups</a><li><a href=/b>Cakes</a><li><a href=/c>Drinks</a></ul></article></body>"""
+    rows = [(f"http://h.org/{i}", page(i)) for i in range(20)]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "url string, html string")).where("url like '%/7'").first()
+    assert got.text == "Dish 7\nServes four people.\nStep 7\nSalt\nWater\nVegan\nYes\n7 g"
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf_small):
     import corpus_pipeline
 
