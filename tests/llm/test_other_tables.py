@@ -76,6 +76,24 @@ def test_url_templates_learn_from_labels(spark):
     assert {r.url.split("/")[3]: r.verdict for r in got.collect()} == {"spam": "block", "blog": "allow", "new": "allow"}
 
 
+def test_url_verdicts_do_not_depend_on_the_number_of_sections(spark):
+    rules = [url_filter.Rule("block", "s.net", "/es/")]
+    for sections in (50, 51):
+        rows = [(f"http://s.net/es/{i}", True) for i in range(8)] + [(f"http://s.net/part{chr(97 + i // 26)}{chr(97 + i % 26)}/1", None)
+                                                                     for i in range(sections - 1)]
+        frame = spark.createDataFrame(rows, "url string, spam boolean")
+        for judged in (url_filter.judge_urls(frame, rules), url_filter.judge_urls(frame, [], bad="spam")):
+            assert {(r.spam, r.verdict) for r in judged.collect()} == {(True, "block"), (None, "allow")}
+
+
+def test_unlabelled_names_are_judged_by_many_labelled_ones(spark):
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    for pages in (1, 20):
+        rows = [(f"http://s.org/{name(i)}/{k}", True) for i in range(60) for k in range(pages)] + [("http://s.org/new/1", None)]
+        got = url_filter.judge_urls(spark.createDataFrame(rows, "url string, spam boolean"), [], bad="spam")
+        assert got.where("spam is null").first().verdict == "block"
+
+
 def test_page_text(spark):
     page = lambda i: f"""<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style></head><body><script>var t="</p>";</script>
         <nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>Title {i} &amp; more</h1><p>One <b>bold</b>ly
