@@ -3,9 +3,12 @@
 Latent semantic retrieval: the benchmark's passages become TF-IDF vectors,
 and a randomised singular value decomposition, summed over Spark partitions,
 finds the directions that tell them apart.  Every window of every document
-is projected there and compared with all passages by cosine.  Candidates are
-confirmed on the words themselves: most of the passage, and most of its
-answer, must appear in the document in the passage's order.
+is projected there and compared with all passages by cosine.  A passage much
+shorter than a window drowns in the words around it, so places that share runs
+of words with a passage are candidates too, whatever its length and however
+large the benchmark.  Candidates are confirmed on the words themselves: most of
+the passage, and of its answer if it has one, must appear in the document in
+the passage's order.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ HALF = PASSAGE // 2
 #: Share of a passage's own length that a window must reach along it: one rare
 #: word in common can point the same way, but not as far.
 WEIGHT_HELD = 0.45
+#: Words in a run, and runs in line that a document must share with a passage of ten words or more.
+RUN, RUNS = 3, 2
+#: Pairs of a run and a passage that has it that are compared together, whole documents at a time.
+PAIRS = 1 << 20
 #: TF-IDF columns that words are hashed into, and latent directions kept.
 COLUMNS, RANK = 1 << 14, 256
 
@@ -128,11 +135,34 @@ class _Search:
 
     def __init__(self, block: list[Passage], latent: np.ndarray, cosine: float, order: float, answer: float):
         self.block, self.cosine, self.order, self.answer = block, cosine, order, answer
-        self.words = sorted({w for p in block for w in p.words if latent[word_column(w)].any()})
-        self.rows = latent[[word_column(w) for w in self.words]]
+        known = {w: bool(latent[word_column(w)].any()) for p in block for w in p.words}
+        self.words = sorted(known, key=lambda w: (not known[w], w))
+        self.telling = sum(known.values())  # the first words have a weight
+        self.rows = latent[[word_column(w) for w in self.words[:self.telling]]]
         vectors = np.array([p.vector for p in block], np.float32)
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self.vectors = vectors / self.lengths[:, None]
+        self.sizes = np.array([len(p.words) for p in block])
+        self.runs = self._index_runs()
+
+    def _index_runs(self) -> dict[int, tuple[np.ndarray, ...]]:
+        """Per run length, the keys of the passages' runs in order, with the passage and place of each."""
+        number, found = {w: i for i, w in enumerate(self.words)}, {}
+        for p, passage in enumerate(self.block):
+            if passage.words:
+                width = min(RUN, len(passage.words))
+                keys = self._run_keys(np.array([number[w] for w in passage.words]), width)
+                found.setdefault(width, []).append(np.stack([keys, np.full(len(keys), p), np.arange(len(keys))]))
+        joined = {width: np.concatenate(parts, axis=1) for width, parts in found.items()}
+        return {width: tuple(runs[:, np.argsort(runs[0], kind="stable")]) for width, runs in joined.items()}
+
+    def _run_keys(self, ids: np.ndarray, width: int) -> np.ndarray:
+        """One number for every ``width`` neighbouring words."""
+        count = max(len(ids) - width + 1, 0)
+        keys = np.zeros(count, np.int64)
+        for i in range(width):
+            keys = keys * (len(self.words) + 1) + ids[i:i + count]
+        return keys
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pa.array(self.words, pa.large_string())
@@ -146,8 +176,10 @@ class _Search:
     def _documents(self, batch: pa.RecordBatch, known: pa.Array) -> list[tuple]:
         split = pc.utf8_split_whitespace(pc.ascii_lower(batch.column(1).cast(pa.large_string())))
         words = pc.ascii_trim(split.flatten(), PUNCTUATION)
-        ids = pc.fill_null(pc.index_in(words, known), len(self.words)).to_numpy(zero_copy_only=False)
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64))
+        solid = pc.not_equal(words, "")
+        words, ends = words.filter(solid), np.append(0, np.cumsum(solid.to_numpy(zero_copy_only=False)))[ends]
+        ids = pc.fill_null(pc.index_in(words, known), len(self.words)).to_numpy(zero_copy_only=False).astype(np.int64)
         begins = np.concatenate(([0], ends[:-1]))
         # half windows that start anew with each document; two neighbours make a window
         starts = [np.arange(a, b, HALF) for a, b in zip(begins, ends)]
@@ -158,14 +190,22 @@ class _Search:
             for w, p, cosine in self._near(ids, starts[at:at + 2049], owner[at:at + 2049], ends):
                 doc, first = int(owner[at + w]), int(starts[at + w])
                 first, last = max(first - HALF, begins[doc]), min(first + 3 * HALF, ends[doc])
-                overlap = self._overlap(self.block[p], words.slice(first, last - first))
+                around = words[first:last]
+                overlap = self._overlap(self.block[p], around, around)
                 if overlap > confirmed.get((doc, p), (0, 0))[1]:
                     confirmed[doc, p] = cosine, overlap
+        for doc, p, first, last in self._shared_runs(ids, ends):
+            if confirmed.get((doc, p), (0, 0))[1] == 1:
+                continue
+            near = slice(max(first - PASSAGE, begins[doc]), min(last + PASSAGE, ends[doc]))
+            overlap = self._overlap(self.block[p], words[first:last], words[near])
+            if overlap > confirmed.get((doc, p), (0, 0))[1]:
+                confirmed[doc, p] = self._cosine(p, ids[first:last]), overlap
         return [(batch.column(0)[doc].as_py(), p, *scores) for (doc, p), scores in confirmed.items()]
 
     def _near(self, ids: np.ndarray, starts: np.ndarray, owner: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
         """(window, passage, cosine) of candidates; a last half window beyond 2048 only completes the one before."""
-        telling = np.flatnonzero(ids[starts[0]:min(starts[-1] + HALF, ends[owner[-1]])] < len(self.words)) + starts[0]
+        telling = np.flatnonzero(ids[starts[0]:min(starts[-1] + HALF, ends[owner[-1]])] < self.telling) + starts[0]
         half = np.searchsorted(starts, telling, "right") - 1
         first = np.flatnonzero(np.diff(half, prepend=-1))
         halves = np.zeros((len(starts), self.rows.shape[1]), np.float32)
@@ -180,12 +220,57 @@ class _Search:
         for w, p in zip(*np.nonzero(near)):
             yield int(w), int(p), float(along[w, p] / lengths[w])
 
-    def _overlap(self, passage: Passage, around: pa.Array) -> float:
-        """Share of the passage found in order; 0 unless that and the answer's share suffice."""
-        text = [w for w in around.to_pylist() if w]
-        share = common_subsequence(passage.words, text) / len(passage.words)
+    def _shared_runs(self, ids: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(document, passage, first word, end) of places that share enough runs of words with a passage, in line."""
+        known = ids < len(self.words)
+        for width, (keys, passage, place) in self.runs.items():
+            count = max(len(ids) - width + 1, 0)
+            at = np.flatnonzero(np.logical_and.reduce([known[i:i + count] for i in range(width)]))
+            here = self._run_keys(ids, width)[at]
+            left = np.searchsorted(keys, here)
+            hit = keys[np.minimum(left, len(keys) - 1)] == here
+            at, left = at[hit], left[hit]
+            doc = np.searchsorted(ends, at, "right")
+            inside = at + width <= ends[doc]
+            at, left, doc = at[inside], left[inside], doc[inside]
+            times = np.searchsorted(keys, keys[left], "right") - left
+            before = (np.cumsum(times) - times)[np.searchsorted(doc, doc)]
+            cuts = np.flatnonzero(np.diff(before // PAIRS)) + 1
+            for part in np.split(np.arange(len(at)), cuts):
+                repeated = np.repeat(part, times[part])
+                nth = np.arange(len(repeated)) - np.repeat(np.cumsum(times[part]) - times[part], times[part])
+                run = left[repeated] + nth
+                yield from self._in_line(doc[repeated], passage[run], at[repeated] - place[run], place[run], ends)
+
+    def _in_line(self, doc: np.ndarray, p: np.ndarray, start: np.ndarray, place: np.ndarray,
+                 ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Places where runs of one passage, at ``place`` in it, agree on about the same ``start`` in a document."""
+        if not len(doc):
+            return
+        order = np.lexsort((start, p, doc))
+        doc, p, start, place = doc[order], p[order], start[order], place[order]
+        slack = 2 + self.sizes[p] // 8  # words put in or left out shift the start
+        new = (np.diff(doc, prepend=-1) != 0) | (np.diff(p, prepend=-1) != 0) | (np.diff(start, prepend=0) > slack)
+        runs = np.bincount(np.unique((np.cumsum(new) - 1) * PASSAGE + place) // PASSAGE)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(p)) - 1
+        enough = runs >= np.where(self.sizes[p[first]] >= 10, RUNS, 1)
+        for a, b in zip(first[enough], last[enough]):
+            size, begin, end = int(self.sizes[p[a]]), int(ends[doc[a] - 1]) if doc[a] else 0, int(ends[doc[a]])
+            for at in range(int(start[a]), int(start[b]) + 1, size):  # more than one only in repetitive text
+                until = min(at + size, int(start[b])) + size + int(slack[a])
+                yield int(doc[a]), int(p[a]), max(at - int(slack[a]), begin), min(until, end)
+
+    def _cosine(self, p: int, ids: np.ndarray) -> float:
+        vector = self.rows[ids[ids < self.telling]].sum(axis=0)
+        return float(self.vectors[p] @ vector / max(np.linalg.norm(vector), 1e-9))
+
+    def _overlap(self, passage: Passage, around: pa.Array, near: pa.Array) -> float:
+        """Share of the passage found in order ``around``; 0 unless that and the answer's share ``near`` it suffice."""
+        share = common_subsequence(passage.words, around.to_pylist()) / len(passage.words)
         needed = self.order if len(passage.words) >= 10 else 1.0
-        if share < needed or common_subsequence(passage.answer, text) < self.answer * len(passage.answer):
+        if share < needed or passage.answer and (
+                common_subsequence(passage.answer, near.to_pylist()) < self.answer * len(passage.answer)):
             return 0.0
         return share
 
@@ -198,7 +283,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
     Returns ``doc_id``, ``item_id``, ``cosine`` and ``overlap`` (the share of
     the passage's words found in order), one row per document row and item.
-    ``answer`` may name a benchmark column that holds the answers.  Whole
+    ``answer`` may name a benchmark column that holds the answers; a share of
+    ``answer_share`` of their words must then be near the passage.  Whole
     texts are searched, in windows of :data:`PASSAGE` words.  Passages under
     ten words must be there completely.  Null and empty texts, in either
     table, contain nothing; repeated rows and rows without an id are reported

@@ -31,6 +31,15 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert decontaminate.find_contamination(frame.limit(0), benchmark).count() == 0
 
 
+def test_short_items_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(8)
+    items = [(i, sentence(rng, rng.choice((2, 4, 7, 12, 17)))) for i in range(3000)]
+    items = [(i, f"{t} unique{i}") for i, t in items]
+    docs = [(i, f"{sentence(rng, 150)} {items[i][1]} ... {sentence(rng, 150)}", "x") for i in range(200)]
+    found = decontaminate.find_contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(200)}
+
+
 def test_common_subsequence():
     assert decontaminate.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
     assert decontaminate.common_subsequence(["a"], []) == 0
