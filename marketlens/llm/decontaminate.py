@@ -13,7 +13,6 @@ the passage's order.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -64,15 +63,14 @@ class Passage:
 def passages(text: str, answer: str | None) -> Iterator[tuple[list[str], list[str]]]:
     """(words, answer words) of each stretch of up to :data:`PASSAGE` words.
 
-    Without a given answer, a passage's last sentence counts as one.
+    Every stretch has the whole answer; without a given one there are no answer words.
     """
     words = plain_words(text)
     for at in range(0, len(words), PASSAGE):
         part = words[at:at + PASSAGE]
         if len(part) < 5 and at:
             continue  # a few words left over say nothing; the stretches before cover the text
-        last = plain_words(re.split(r"[.!?]\s+", text.strip())[-1]) if at + PASSAGE >= len(words) else part[-8:]
-        yield part, plain_words(answer) if answer else last[-PASSAGE:]
+        yield part, plain_words(answer or "")
 
 
 def common_subsequence(a: list[str], b: list[str]) -> int:

@@ -40,6 +40,17 @@ def test_short_items_of_a_large_benchmark_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(200)}
 
 
+def test_copies_with_another_last_sentence_are_found(spark):
+    rng = random.Random(9)
+    body, end, clean = sentence(rng, 30), sentence(rng, 8), sentence(rng, 200)
+    benchmark = spark.createDataFrame([(1, f"{body}. Paris.", "Paris"), (2, f"{body}. {end}.", None)], "item_id int, text string, answer string")
+    docs = spark.createDataFrame([(1, f"{clean} {body}. Rome. {clean}", "x"), (2, f"{clean} {body}", "x"), (3, clean, "x"),
+                                  (4, f"{body}. It is Paris. {clean}", "x")], DOCS)
+    pairs = lambda **given: {(r.doc_id, r.item_id) for r in decontaminate.find_contamination(docs, benchmark, **given).collect()}
+    assert pairs() == {(d, i) for d in (1, 2, 4) for i in (1, 2)}
+    assert pairs(answer="answer") == {(1, 2), (2, 2), (4, 1), (4, 2)}
+
+
 def test_common_subsequence():
     assert decontaminate.common_subsequence(list("abcbdab"), list("bdcaba")) == 4
     assert decontaminate.common_subsequence(["a"], []) == 0
