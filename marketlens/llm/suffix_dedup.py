@@ -12,6 +12,9 @@ only where a match is possible:
    at once, and the suffixes of different ones are sorted in two stages: those
    smaller than their successor directly, all others by scanning the buckets
    of the sorted ones.  Neighbours that share ``length`` bytes are matches.
+   At the edges of a passage the segments run into each text's own words.  So
+   that a passage of very many texts does not fill a task with different
+   segments, each window of its anchors is sent by itself, by its own hash.
 3. The matched spans go back to their documents.
 """
 
@@ -23,6 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +36,8 @@ from marketlens.llm.common import spare_name, text_or_empty
 
 #: Bytes of an anchor, and bytes of different segments that are sorted together.
 GRAM, SORTED_AT_ONCE = 20, 1 << 18
+#: Texts that may share an anchor before its windows are sent one by one.
+CROWD = 1 << 15
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -47,7 +53,8 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def anchors(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of a text's anchors, and the first and last window start that each has.
 
-    Of equal grams in one window the first is the anchor.
+    Of equal grams in one window the first is the anchor.  Hashes are even; an
+    odd one stands for the anchor below it where that has a crowd of texts.
     """
     if len(raw) < length:
         return np.array([], np.int64), np.array([], int), np.array([], int)
@@ -63,7 +70,22 @@ def anchors(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     peaks = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
     bounds = np.concatenate((peaks, [len(least)]))
     firsts, lasts = bounds[:-1], bounds[1:] - 1
-    return least[firsts].view(np.int64), firsts, lasts
+    return least[firsts].view(np.int64) & -2, firsts, lasts
+
+
+def segments_to_send(raw: bytes, shared: list[int], length: int) -> Iterator[tuple[int, int, bytes]]:
+    """(key, start, segment) of a text's ``shared`` anchors; those with a crowd send single windows."""
+    hashes, firsts, lasts = anchors(raw, length)
+    marks = np.array(shared, np.int64)
+    crowded = np.isin(hashes, marks[marks & 1 == 1] - 1)
+    keep = np.isin(hashes, marks & -2)
+    for key, a, b, single in zip(*(x[keep].tolist() for x in (hashes, firsts, lasts, crowded))):
+        if not single:
+            yield key, a, raw[a:b + length]
+            continue
+        for at in range(a, b + 1):
+            window = raw[at:at + length]
+            yield xxhash.xxh64_intdigest(window) - (1 << 63), at, window
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
@@ -160,7 +182,8 @@ def _matches(length: int):
                 first = group.setdefault(segment, (doc, row, start))
                 if first[0] < doc:  # the whole segment is there already
                     spans.append((row, start, start + len(segment)))
-                elif first[1:] != (row, start):  # again in the same document: alike, but no match by itself
+                elif first[1:] != (row, start) and len(segment) > length:
+                    # again in the same document: no match by itself, but a part of it may be one
                     open_rows.append((doc, row, start, segment))
                     held += len(segment)
                     open_rows.append((*first, segment))
@@ -194,7 +217,8 @@ def _cut(texts: pd.Series, starts: pd.Series, ends: pd.Series, gone: pd.Series)
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50,
+                           crowd: int = CROWD) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (the remaining UTF-8 bytes).
 
     Matches never cross documents, and all are judged on the input.  A cut
@@ -205,7 +229,8 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
 
     Equal texts are known by a 64-bit hash.  Only the first document of each
     is searched, and its copies go whole, so that a large group of copies
-    costs no more than one text.
+    costs no more than one text.  Anchors in more than ``crowd`` texts are
+    compared window by window, with the same result.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     key, first, starts, ends, cut = (spare_name(n, docs) for n in ("text_hash", "first", "starts", "ends", "cut"))
@@ -225,14 +250,11 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
             out = []
             firsts = batch.filter(pc.equal(batch["doc"], batch["first"]))
             for row, doc, raw, shared in zip(*(firsts[c].to_pylist() for c in ("key", "doc", "text", "shared"))):
-                raw = raw.encode()
-                hashes, firsts, lasts = anchors(raw, length)
-                keep = np.isin(hashes, shared)
-                out += [(h, doc, row, a, raw[a:b + length]) for h, a, b in
-                        zip(hashes[keep].tolist(), firsts[keep].tolist(), lasts[keep].tolist())]
-                if len(out) > 50_000:
-                    yield _segment_batch(out)
-                    out = []
+                for anchor, start, segment in segments_to_send(raw.encode(), shared, length):
+                    out.append((anchor, doc, row, start, segment))
+                    if len(out) > 50_000:
+                        yield _segment_batch(out)
+                        out = []
             yield _segment_batch(out)
 
     by_anchor = Window.partitionBy("anchor")
@@ -240,8 +262,10 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     columns = [F.col(key).alias("key"), place.alias("doc"), F.col(first).alias("first"), text_or_empty(text).alias("text")]
     # every join is by the text's hash alone, so that one exchange of the texts serves them all
     shared = (keyed.join(firsts, key).select(*columns).mapInArrow(all_anchors, f"anchor long, `{key}` long")
-              .withColumns({"least": F.min(key).over(by_anchor), "most": F.max(key).over(by_anchor)})
-              .where("least < most").groupBy(key).agg(F.collect_set("anchor").alias("shared_anchors_")))
+              .withColumns({"least": F.min(key).over(by_anchor), "most": F.max(key).over(by_anchor),
+                            "texts": F.count(F.lit(1)).over(by_anchor)})
+              .where("least < most").withColumn("anchor", F.col("anchor") + (F.col("texts") > crowd).cast("long"))
+              .groupBy(key).agg(F.collect_set("anchor").alias("shared_anchors_")))
     sent = (keyed.join(shared.join(firsts, key), key).select(*columns, F.col("shared_anchors_").alias("shared"))
             .mapInArrow(segments, "anchor long, doc long, row long, start long, segment binary"))
     spans = (sent.repartition("anchor").sortWithinPartitions("anchor", "doc")

@@ -86,7 +86,8 @@ def test_fingerprint_links_match_all_pairs(spark, chunk):
             assert (a ^ b).bit_count() > 4 or root(a) == root(b)
 
 
-def test_passage_dedup(docs):
+@pytest.mark.parametrize("crowd", [suffix_dedup.CROWD, 5, 1])
+def test_passage_dedup(docs, crowd):
     first, expected = {}, Counter()
     order = lambda i: float("inf") if i is None else i
     for i, t, *_ in sorted(documents(), key=lambda r: order(r[0])):
@@ -100,10 +101,20 @@ def test_passage_dedup(docs):
                 gone.update(range(at, at + 50))
         expected[i, len(raw), len(gone), len([b for b in gone if b - 1 not in gone]),
                  bytes(b for at, b in enumerate(raw) if at not in gone)] += 1
-    got = suffix_dedup.drop_repeated_passages(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
+    got = suffix_dedup.drop_repeated_passages(docs, crowd=crowd).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
     assert Counter((*r[:4], bytes(r.kept)) for r in got.collect()) == expected
 
 
+def test_a_passage_of_many_texts_never_gathers_different_segments():
+    passage, groups = bytes(range(97, 123)) * 4, {}
+    for i in range(300):
+        raw = b"%040d" % i**9 + passage + b"%040d" % i**7
+        crowded = [a + 1 for a in suffix_dedup.anchors(raw, 50)[0].tolist()]
+        for key, _, segment in suffix_dedup.segments_to_send(raw, crowded, 50):
+            groups.setdefault(key, set()).add(segment)
+    assert max(map(len, groups.values())) == 1
+
+
 @pytest.mark.parametrize("text", [b"banana" * 30, b"", b"a", b"aaaa" * 40, bytes(range(256)) * 3])
 def test_suffix_order(text):
     order = suffix_dedup.suffix_order(np.frombuffer(text, np.uint8), 50)
