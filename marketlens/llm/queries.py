@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (decontaminate, html_text, line_dedup, mixing, quality_rules, secret_scan, simhash,
-                            suffix_dedup, url_filter)
+from marketlens.llm import (collocations, decontaminate, html_text, line_dedup, mixing, quality_rules, secret_scan, simhash,
+                            suffix_dedup, url_filter, vector_search)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +81,14 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from every document because an earlier one has them, and a digest of the rest."""
     cut = suffix_dedup.drop_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, data_dir, "documents"))
