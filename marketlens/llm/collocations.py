@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +26,11 @@ from marketlens.llm.common import text_or_empty
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 WORD_GAPS = b" \t"
 #: One word in so many ends a chunk, by the sum of its bytes.
-TRIGGER_SHARE = 8
+TRIGGER_SHARE = 32
+#: A word is common if at least one word in so many is it; so there are no more common words than this.
+COMMON_SHARE = 2 ** 20
+#: The start of every word that no character stands for.
+SPELT = "\x01"
 #: Parts in which the best phrases of one language are first sought.
 RANKING_PARTS = 256
 
@@ -69,15 +74,48 @@ class Words:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self.column.take(pa.array(places))), " ")
 
 
-def chunk_dictionary(docs: DataFrame, text: str, lang: str, overlap: int) -> DataFrame:
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often every word of a language occurs: ``lang``, ``word`` and ``f``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(pc.ascii_lower(batch["text"]))
+            table = pa.table([batch["lang"].take(pa.array(words.texts)), words.column], ["lang", "word"])
+            yield from table.group_by(["lang", "word"]).aggregate([([], "count_all")]).to_batches()
+
+    return (texts.mapInArrow(count, "lang string, word string, count_all long")
+            .groupBy("lang", "word").agg(F.sum("count_all").alias("f")))
+
+
+class ShortForms:
+    """One character for each of the given words, most frequent first, and the way back."""
+
+    def __init__(self, words: list[str]):
+        free = (chr(c) for c in range(ord(SPELT) + 1, 0x110000)
+                if not 0xD800 <= c < 0xE000 and chr(c).encode() not in {bytes([b]) for b in PIECE_ENDS + WORD_GAPS})
+        self.words, self.short = pa.array(words, pa.string()), pa.array([next(free) for _ in words], pa.string())
+
+    def shorten(self, words: pa.StringArray) -> pa.StringArray:
+        spelt = pc.binary_join_element_wise(SPELT, words, "")
+        return pc.coalesce(self.short.take(pc.index_in(words, self.words)), spelt)
+
+    def spell(self, phrases: pa.StringArray) -> pa.StringArray:
+        words = pc.split_pattern(phrases, " ")
+        flat = words.flatten()
+        spelt = pc.coalesce(self.words.take(pc.index_in(flat, self.short)), pc.utf8_slice_codeunits(flat, len(SPELT)))
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, spelt), " ")
+
+
+def chunk_dictionary(texts: DataFrame, forms: Broadcast, overlap: int) -> DataFrame:
     """The distinct chunks of every language: ``lang``, ``chunk``, ``own`` and ``times``.
 
-    ``chunk`` has its words joined by spaces; the first ``own`` of them are
-    its own and up to ``overlap`` more belong to the chunks that follow.
+    ``chunk`` has its words in short form, joined by spaces; the first ``own``
+    of them are its own and up to ``overlap`` more belong to the chunks that
+    follow.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(pc.ascii_lower(batch["text"]))
+            words.column = forms.value.shorten(words.column)
             place = np.arange(1, len(words.stops) + 1)
             ends = place[(words.sums % TRIGGER_SHARE == 0) | (place == words.stops)]
             first = np.concatenate([[0], ends])[:len(ends)]
@@ -85,8 +123,6 @@ def chunk_dictionary(docs: DataFrame, text: str, lang: str, overlap: int) -> Dat
             yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(words.texts[first])), words.runs(first, count),
                                               pa.array(ends - first, pa.int32())], ["lang", "chunk", "own"])
 
-    texts = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
-                        text_or_empty(text).alias("text"))
     chunks = texts.mapInArrow(parse, "lang string, chunk string, own int")
     return chunks.groupBy("lang", "chunk", "own").agg(F.count(F.lit(1)).alias("times"))
 
@@ -103,26 +139,41 @@ def phrase_counts(docs: DataFrame, text: str, lang: str, max_words: int, min_cou
     Each place in a chunk gives one row, the longest phrase that starts there;
     shorter phrases are its beginnings and are summed from the counts.
     """
+    texts = docs.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"),
+                        text_or_empty(text).alias("text"))
+    words = word_counts(texts).checkpoint()
+    n_words = words.agg(F.sum("f")).first()[0] or 0
+    common = words.where(F.col("f") * COMMON_SHARE >= n_words).collect()  # COMMON_SHARE rows at most
+    by_count = dict.fromkeys(row.word for row in sorted(common, key=lambda row: (-row.f, row.word)))
+    forms = docs.sparkSession.sparkContext.broadcast(ShortForms(list(by_count)))
+
     def longest_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(batch["chunk"])
             place, own = np.arange(len(words.stops)), batch["own"].to_numpy()
             chunk_starts = np.searchsorted(words.texts, np.arange(len(own)))
-            first = place[place - chunk_starts[words.texts] < own[words.texts]]
+            first = place[(place - chunk_starts[words.texts] < own[words.texts]) & (place + 1 < words.stops)]
             chunk = pa.array(words.texts[first])
             count = np.minimum(words.stops[first] - first, max_words)
             yield pa.RecordBatch.from_arrays([batch["lang"].take(chunk), words.runs(first, count), pa.array(count, pa.int32()),
                                               batch["times"].take(chunk)], ["lang", "phrase", "size", "times"])
 
-    counts = (chunk_dictionary(docs, text, lang, max_words - 1)
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(2, "phrase", forms.value.spell(batch["phrase"]))
+
+    counts = (chunk_dictionary(texts, forms, max_words - 1)
               .mapInArrow(longest_phrases, "lang string, phrase string, size int, times long")
               .groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")))
-    beginnings = [F.struct(F.lit(n).alias("size"), _words_from(F.lit(n)).alias("phrase")) for n in range(max_words)]
+    beginnings = [F.struct(F.lit(n).alias("size"), _words_from(F.lit(n)).alias("phrase")) for n in range(2, max_words)]
     itself = F.when(F.col("times") >= min_count, F.struct(F.lit(max_words).alias("size"), "phrase"))
     parts = counts.select("lang", "times", F.col("size").alias("words"), F.explode(F.array(*beginnings, itself)).alias("part"))
-    return (parts.where(F.col("part.size") <= F.col("words"))
-            .groupBy("lang", "part.size", "part.phrase").agg(F.sum("times").alias("f"))
-            .where((F.col("f") >= min_count) | (F.col("size") == 0)))
+    phrases = (parts.where(F.col("part.size") <= F.col("words"))
+               .groupBy("lang", "part.size", "part.phrase").agg(F.sum("times").alias("f"))
+               .where(F.col("f") >= min_count).mapInArrow(spell, "lang string, size int, phrase string, f long"))
+    single = words.where(F.col("f") >= min_count).select("lang", F.lit(1).alias("size"), F.col("word").alias("phrase"), "f")
+    total = words.groupBy("lang").agg(F.sum("f").alias("f")).select("lang", F.lit(0).alias("size"), F.lit("").alias("phrase"), "f")
+    return phrases.union(single).union(total)
 
 
 def _weakest_cut(candidates: DataFrame, counts: DataFrame) -> DataFrame:

@@ -233,7 +233,8 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
              .select("turns", "lengths", F.array("e.n", "e.least", "e.least", zero, zero, zero).alias("held")))
     stretches, nodes = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions")), []
     while True:
-        peeled = (paths.repartitionByRange(stretches, "turns").sortWithinPartitions("turns")
+        stretched = paths.repartitionByRange(stretches, "turns") if stretches > 1 else paths.coalesce(1)
+        peeled = (stretched.sortWithinPartitions("turns")
                   .mapInArrow(_peel_stretch(stretches == 1), PEELED_TYPE).checkpoint())
         nodes.append(peeled.where("depth is not null").drop(*PATH))
         if stretches == 1:
