@@ -31,6 +31,12 @@ TRIGGER_SHARE = 32
 COMMON_SHARE = 2 ** 20
 #: The start of every word that no character stands for.
 SPELT = "\x01"
+#: Bytes of text that are parsed at once, about.
+BYTES_AT_ONCE = 4_000_000
+#: Phrases that a task adds up before it sends them on.
+PHRASES_AT_ONCE = 1_000_000
+#: Tasks that may share the phrases that begin with the same two very common words.
+SPREAD = 64
 #: Parts in which the best phrases of one language are first sought.
 RANKING_PARTS = 256
 
@@ -74,11 +80,21 @@ class Words:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self.column.take(pa.array(places))), " ")
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BYTES_AT_ONCE``, in lower case; a longer text is a batch of its own."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // BYTES_AT_ONCE
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(part)) + 1):
+            if len(rows):
+                portion = batch.slice(rows[0], len(rows))
+                yield portion.set_column(1, "text", pc.ascii_lower(portion["text"]))
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """How often every word of a language occurs: ``lang``, ``word`` and ``f``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Words(pc.ascii_lower(batch["text"]))
+        for batch in _portions(batches):
+            words = Words(batch["text"])
             table = pa.table([batch["lang"].take(pa.array(words.texts)), words.column], ["lang", "word"])
             yield from table.group_by(["lang", "word"]).aggregate([([], "count_all")]).to_batches()
 
@@ -113,8 +129,8 @@ def chunk_dictionary(texts: DataFrame, forms: Broadcast, overlap: int) -> DataFr
     follow.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = Words(pc.ascii_lower(batch["text"]))
+        for batch in _portions(batches):
+            words = Words(batch["text"])
             words.column = forms.value.shorten(words.column)
             place = np.arange(1, len(words.stops) + 1)
             ends = place[(words.sums % TRIGGER_SHARE == 0) | (place == words.stops)]
@@ -132,6 +148,44 @@ def _words_from(n: Column) -> Column:
     return F.call_function("substring_index", F.col("phrase"), F.lit(" "), n)
 
 
+def _run_totals(beginnings: list[str]):
+    """Sum ``times`` over rows sorted by ``beginnings`` and ``lang``, for every distinct value of each of them.
+
+    A run of equal values may end in a later batch; only its total so far is held.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for batch in (b for b in batches if len(b)):
+            times, longer, shorter = batch["times"].to_numpy(), np.ones(len(batch), bool), None
+            for name in beginnings:
+                rows = np.flatnonzero(longer)  # the others ended with a shorter beginning
+                shorter, column = batch[name], batch[name].take(pa.array(rows))
+                lang = batch["lang"].take(pa.array(rows))
+                if len(rows):
+                    new = np.ones(len(rows), bool)
+                    new[1:] = pc.or_(pc.not_equal(column[1:], column[:-1]), pc.not_equal(lang[1:], lang[:-1])).to_numpy(zero_copy_only=False)
+                    firsts = np.flatnonzero(new)
+                    totals = np.add.reduceat(times[rows], firsts)
+                    ended, before = [], held.get(name)
+                    if before and before[:2] == (lang[0].as_py(), column[0].as_py()):
+                        totals[0] += before[2]
+                    elif before:
+                        ended = [before]
+                    held[name] = (lang[int(firsts[-1])].as_py(), column[int(firsts[-1])].as_py(), int(totals[-1]))
+                    done = pa.array(firsts[:-1])
+                    yield pa.RecordBatch.from_arrays([lang.take(done), column.take(done), pa.array(totals[:-1])], FOUND)
+                    if ended:
+                        yield pa.RecordBatch.from_arrays([pa.array([value]) for value in ended[0]], FOUND)
+                if name != beginnings[-1]:
+                    following = batch[beginnings[beginnings.index(name) + 1]]
+                    longer = pc.not_equal(following, shorter).to_numpy(zero_copy_only=False)
+        for before in held.values():
+            yield pa.RecordBatch.from_arrays([pa.array([value]) for value in before], FOUND)
+
+    FOUND = ["lang", "phrase", "f"]
+    return run
+
+
 def phrase_counts(docs: DataFrame, text: str, lang: str, max_words: int, min_count: int) -> DataFrame:
     """Phrases of up to ``max_words`` words with ``min_count`` occurrences or
     more: ``lang``, ``phrase``, ``size`` and ``f``; size 0 counts all words.
@@ -154,23 +208,43 @@ def phrase_counts(docs: DataFrame, text: str, lang: str, max_words: int, min_cou
             chunk_starts = np.searchsorted(words.texts, np.arange(len(own)))
             first = place[(place - chunk_starts[words.texts] < own[words.texts]) & (place + 1 < words.stops)]
             chunk = pa.array(words.texts[first])
-            count = np.minimum(words.stops[first] - first, max_words)
-            yield pa.RecordBatch.from_arrays([batch["lang"].take(chunk), words.runs(first, count), pa.array(count, pa.int32()),
-                                              batch["times"].take(chunk)], ["lang", "phrase", "size", "times"])
+            yield pa.RecordBatch.from_arrays([batch["lang"].take(chunk), words.runs(first, np.minimum(words.stops[first] - first, max_words)),
+                                              batch["times"].take(chunk)], ["lang", "phrase", "times"])
+
+    def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row for equal phrases in each ``PHRASES_AT_ONCE``."""
+        def add_up() -> Iterator[pa.RecordBatch]:
+            summed = pa.Table.from_batches(held).group_by(["lang", "phrase"]).aggregate([("times", "sum")])
+            return iter(summed.rename_columns(["lang", "phrase", "times"]).to_batches())
+
+        held = []
+        for batch in longest_phrases(batches):
+            held.append(batch)
+            if sum(map(len, held)) >= PHRASES_AT_ONCE:
+                yield from add_up()
+                held = []
+        if held:
+            yield from add_up()
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.set_column(2, "phrase", forms.value.spell(batch["phrase"]))
-
-    counts = (chunk_dictionary(texts, forms, max_words - 1)
-              .mapInArrow(longest_phrases, "lang string, phrase string, size int, times long")
-              .groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")))
-    beginnings = [F.struct(F.lit(n).alias("size"), _words_from(F.lit(n)).alias("phrase")) for n in range(2, max_words)]
-    itself = F.when(F.col("times") >= min_count, F.struct(F.lit(max_words).alias("size"), "phrase"))
-    parts = counts.select("lang", "times", F.col("size").alias("words"), F.explode(F.array(*beginnings, itself)).alias("part"))
-    phrases = (parts.where(F.col("part.size") <= F.col("words"))
-               .groupBy("lang", "part.size", "part.phrase").agg(F.sum("times").alias("f"))
-               .where(F.col("f") >= min_count).mapInArrow(spell, "lang string, size int, phrase string, f long"))
+            yield batch.set_column(1, "phrase", forms.value.spell(batch["phrase"]))
+
+    # All phrases with the same first two words meet in one task, where they are counted without another shuffle.  Only
+    # pairs of the most common words, which one byte stands for, are spread by their third word: of any other word there
+    # is less than one in a hundred, and so of its pairs.
+    beginnings = {f"first_{n}": _words_from(F.lit(n)) for n in range(2, max_words)} | {f"first_{max_words}": F.col("phrase")}
+    third = F.call_function("substring_index", _words_from(F.lit(3)), F.lit(" "), F.lit(-1))
+    often = F.octet_length(beginnings["first_2"]) == 3
+    spread = F.when(often, F.pmod(F.xxhash64(third), F.lit(SPREAD))).otherwise(0)
+    places = (chunk_dictionary(texts, forms, max_words - 1).mapInArrow(added_up, "lang string, phrase string, times long")
+              .repartition("lang", beginnings["first_2"], spread).select("lang", "times", *[c.alias(n) for n, c in beginnings.items()])
+              .sortWithinPartitions(*beginnings, "lang"))
+    phrases = (places.mapInArrow(_run_totals(list(beginnings)), "lang string, phrase string, f long")
+               .where((F.col("f") >= min_count) | (F.octet_length("phrase") == 3))
+               .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)
+               .mapInArrow(spell, "lang string, phrase string, f long")
+               .select("lang", F.size(F.split("phrase", " ")).alias("size"), "phrase", "f"))
     single = words.where(F.col("f") >= min_count).select("lang", F.lit(1).alias("size"), F.col("word").alias("phrase"), "f")
     total = words.groupBy("lang").agg(F.sum("f").alias("f")).select("lang", F.lit(0).alias("size"), F.lit("").alias("phrase"), "f")
     return phrases.union(single).union(total)
