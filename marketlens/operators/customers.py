@@ -55,9 +55,9 @@ def _weights() -> dict[str, Column]:
             "order": F.col("fact_rows")}
 
 
-def person_measures(summary: DataFrame) -> DataFrame:
-    """Sums and means of customer_sums_means, last_purchase and the exact
-    hour_median, one row per person of the fact."""
+def measure_sums() -> list[Column]:
+    """Aggregates over ``order_summary`` that add up: the sum (``__s``) and
+    count (``__c``) behind every mean."""
     w = _weights()
     groups = ([(c, "item") for c in ITEM_MEASURES + PRODUCT_MEASURES]
               + [(c, "payment") for c in PAYMENT_MEASURES]
@@ -70,20 +70,31 @@ def person_measures(summary: DataFrame) -> DataFrame:
                    ("delivery_time", "delivery_days")):
         aggs.append(F.sum(F.col(src) * w["order"]).alias(f"{c}__s"))
         aggs.append(F.sum(F.when(F.col(src).isNotNull(), w["order"])).alias(f"{c}__c"))
-    aggs.append(F.max("order_purchase_timestamp").alias("last_purchase"))
-    aggs.append(F.percentile(F.col("hour"), F.lit(0.5), w["order"]).alias("hour_median"))
-    agg = summary.groupBy(PERSON).agg(*aggs)
-    out = [F.col(PERSON)]
+    return aggs
+
+
+def sums_and_means() -> list[Column]:
+    """The columns of customer_sums_means from the results of ``measure_sums``."""
+    out = []
     for c in MEAN_COLUMNS:
         if c in ("price", "payment_value"):
             out.append(F.coalesce(F.col(f"{c}__s"), F.lit(0.0)).alias(f"{c}_sum"))
         out.append(safe_ratio(F.col(f"{c}__s"), F.col(f"{c}__c")).alias(f"{c}_mean"))
-    return agg.select(*out, "last_purchase", F.col("hour_median").cast("double"))
+    return out
 
 
-def person_tallies(summary: DataFrame) -> DataFrame:
-    """Modes (ties to the smallest value by code point, nulls ignored),
-    distinct_product_categories and order_count, one row per person."""
+def person_measures(summary: DataFrame) -> DataFrame:
+    """Sums and means of customer_sums_means, last_purchase and the exact
+    hour_median, one row per person of the fact."""
+    agg = summary.groupBy(PERSON).agg(
+        *measure_sums(), F.max("order_purchase_timestamp").alias("last_purchase"),
+        F.percentile(F.col("hour"), F.lit(0.5), _weights()["order"]).alias("hour_median"))
+    return agg.select(PERSON, *sums_and_means(), "last_purchase", F.col("hour_median").cast("double"))
+
+
+def value_weights(summary: DataFrame, *keys: str) -> DataFrame:
+    """How many fact rows of a person hold each value: ``attr``, ``value`` and
+    ``w`` per person and ``keys``; every order is a value of attribute 'order'."""
     def one(attr: str, value: Column, weight: Column) -> Column:
         return F.struct(F.lit(attr).alias("attr"), value.cast("string").alias("value"),
                         weight.cast("bigint").alias("w"))
@@ -102,17 +113,22 @@ def person_tallies(summary: DataFrame) -> DataFrame:
     cat = F.transform(F.coalesce(F.col("categories"), empty),
                       lambda v: one("product_category_name", v, F.col("n_payments") * F.col("n_reviews")))
     exploded = (summary
-                .select(PERSON, F.explode(F.concat(order_level, pay, cat)).alias("e"))
-                .select(PERSON, "e.attr", "e.value", "e.w")
+                .select(PERSON, *keys, F.explode(F.concat(order_level, pay, cat)).alias("e"))
+                .select(PERSON, *keys, "e.attr", "e.value", "e.w")
                 .filter(F.col("value").isNotNull()))
-    weighted = exploded.groupBy(PERSON, "attr", "value").agg(F.sum("w").alias("w"))
+    return exploded.groupBy(PERSON, "attr", "value", *keys).agg(F.sum("w").alias("w"))
+
 
-    def best(attr: str) -> Column:
-        pick = F.min(F.when(F.col("attr") == attr, F.struct((-F.col("w")).alias("nw"), F.col("value"))))
-        return pick["value"]
+def heaviest(attr: str) -> Column:
+    """Weight (negated) and value of the heaviest value of ``attr``, ties to the smallest."""
+    return F.min(F.when(F.col("attr") == attr, F.struct((-F.col("w")).alias("nw"), F.col("value"))))
 
-    return weighted.groupBy(PERSON).agg(
-        *[best(attr).alias(name) for name, attr in MODE_COLUMNS.items()],
+
+def person_tallies(summary: DataFrame) -> DataFrame:
+    """Modes (ties to the smallest value by code point, nulls ignored),
+    distinct_product_categories and order_count, one row per person."""
+    return value_weights(summary).groupBy(PERSON).agg(
+        *[heaviest(attr)["value"].alias(name) for name, attr in MODE_COLUMNS.items()],
         F.count(F.when(F.col("attr") == "product_category_name", 1)).alias("distinct_product_categories"),
         F.count(F.when(F.col("attr") == "order", 1)).alias("order_count"),
     )

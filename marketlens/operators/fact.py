@@ -87,7 +87,8 @@ def _sum_count(cols: tuple[str, ...]) -> list:
 
 def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame,
                   reviews: DataFrame, products: DataFrame, customers: DataFrame,
-                  centroids: DataFrame) -> DataFrame:
+                  centroids: DataFrame, order_columns: tuple[str, ...] = (),
+                  review_groups: tuple[str, ...] = ()) -> DataFrame:
     """One row per clean order row and matching customer row that reaches
     the fact, with the multiplicities that reproduce the fact exactly.
 
@@ -99,6 +100,10 @@ def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame
     rows, so small).
     ``fact_rows`` = n_items x n_payments x n_reviews is the number of fact
     rows the order contributes.
+
+    ``order_columns`` are kept from the clean orders.  With ``review_groups``,
+    columns of the reviews, an order has one row for each of its groups; every
+    fact row has one review, so the rows still add up to the whole fact.
     """
     rows = item_rows(items, products)
     per_items = rows.groupBy("order_id").agg(
@@ -108,8 +113,8 @@ def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame
     per_pay = pay.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_payments"), *_sum_count(PAYMENT_MEASURES),
         F.collect_list("payment_type").alias("payment_types"))
-    per_rev = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_reviews"),
-                                              *_sum_count(REVIEW_MEASURES))
+    per_rev = reviews.groupBy("order_id", *review_groups).agg(F.count(F.lit(1)).alias("n_reviews"),
+                                                              *_sum_count(REVIEW_MEASURES))
 
     c = centroids.select(F.col("geolocation_zip_code_prefix").alias("_zip"),
                          "geolocation_lat", "geolocation_lng")
@@ -119,7 +124,8 @@ def order_summary(clean_orders: DataFrame, items: DataFrame, payments: DataFrame
 
     orders = clean_orders.select(
         "order_id", "customer_id", "order_purchase_timestamp", "weekday", "hour", "month",
-        elapsed_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"))
+        elapsed_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"),
+        *order_columns)
     return (orders
             .join(per_items, "order_id")
             .join(per_pay, "order_id")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import months_between_30d
@@ -152,29 +152,29 @@ class CustomerFeaturePlan:
 
     def unfiltered_features(self) -> DataFrame:
         """All 35 columns for every person of the fact, before the null filter."""
-        m = self.measures
-        length, width, height = (F.col("product_length_cm_mean"), F.col("product_width_cm_mean"),
-                                 F.col("product_height_cm_mean"))
-        weight = cu.replace_zero_weight(F.col("product_weight_g_mean"))
-        anchor = self.fact_anchor()
-        person = (m.withColumn("product_weight_g_mean", weight)
-                  .withColumn("volume_mean", cu.package_volume(length, width, height))
-                  .withColumn("months_inactive",
-                              months_between_30d(anchor, F.col("last_purchase"))))
-        person = person.withColumns(cu.package_ratios(
-            F.col("price_mean"), F.col("product_weight_g_mean"), F.col("volume_mean"),
-            length, height, width))
-        tallies = cu.translate_category(self.tallies, self.tables.category_translation)
-        joined = (person.join(tallies, PERSON)
-                  .join(self.avg_distance, PERSON, "left")
-                  .withColumn("repeat_buyer", cu.repeat_flag(F.col("order_count"))))
-        return joined.select(*FEATURE_COLUMNS)
+        joined = self.measures.join(self.tallies, PERSON).join(self.avg_distance, PERSON, "left")
+        return with_derived_features(joined, self.fact_anchor(), self.tables.category_translation).select(*FEATURE_COLUMNS)
 
     def features(self) -> DataFrame:
         """The model input table: persons with a value in all 35 columns."""
         return self.unfiltered_features().filter(complete_feature_row())
 
 
+def with_derived_features(person: DataFrame, anchor: Column, translation: DataFrame) -> DataFrame:
+    """Add what follows from a person's own measures, tallies and distance:
+    the package columns, recency to ``anchor``, the repeat flag and the
+    English category."""
+    length, width, height = (F.col("product_length_cm_mean"), F.col("product_width_cm_mean"),
+                             F.col("product_height_cm_mean"))
+    person = (person.withColumn("product_weight_g_mean", cu.replace_zero_weight(F.col("product_weight_g_mean")))
+              .withColumns({"volume_mean": cu.package_volume(length, width, height),
+                            "months_inactive": months_between_30d(anchor, F.col("last_purchase")),
+                            "repeat_buyer": cu.repeat_flag(F.col("order_count"))}))
+    person = person.withColumns(cu.package_ratios(
+        F.col("price_mean"), F.col("product_weight_g_mean"), F.col("volume_mean"), length, height, width))
+    return cu.translate_category(person, translation)
+
+
 def complete_feature_row():
     """True when all 35 feature columns hold a value (doubles finite)."""
     keep = [F.col(c).isNotNull() for c in STRING_FEATURES + LONG_FEATURES]
