@@ -23,8 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import safe_ratio
+from ..functions.calendar import MICROS_PER_DAY
+from ..functions.numeric import nan_to_null, safe_ratio
 from .fact import ITEM_MEASURES, PAYMENT_MEASURES, PRODUCT_MEASURES, REVIEW_MEASURES
+from .ranking import quantile_buckets, running_totals
 
 PERSON = "customer_unique_id"
 
@@ -174,6 +176,30 @@ def translate_category(df: DataFrame, translation: DataFrame,
     return df.join(tr, df[mode_col] == tr["_cat"], "left").drop("_cat")
 
 
+def customer_value(clean_orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, true spend and return habit of every person with a clean order.
+
+    ``spend`` counts every item once.  ``high_value`` marks the persons whom
+    fewer than a fifth of all persons outspend, so equal spends are treated
+    alike.  That rank is taken over distinct spends in buckets; no task sorts
+    all persons.  Orders without an item or a customer row are left out.
+    """
+    per_order = items.groupBy("order_id").agg(F.sum(nan_to_null(F.col("price"))).alias("spend"))
+    person = (clean_orders.select("order_id", "customer_id", "order_purchase_timestamp").join(per_order, "order_id")
+              .join(customers.select("customer_id", PERSON), "customer_id").groupBy(PERSON)
+              .agg(F.count(F.lit(1)).alias("orders"), F.round(F.coalesce(F.sum("spend"), F.lit(0.0)), 2).alias("spend"),
+                   F.min("order_purchase_timestamp").alias("first_purchase"),
+                   F.max("order_purchase_timestamp").alias("last_purchase")).checkpoint())
+    spends = person.groupBy("spend").agg(F.count(F.lit(1)).alias("persons"))
+    ranked = running_totals(quantile_buckets(spends, [], "spend", descending=True), [], "_bucket", [F.desc("spend")], ["persons"])
+    outspent_by = F.col("_cum_persons") - F.col("persons")
+    least = ranked.where(5 * outspent_by < person.agg(F.count(F.lit(1))).scalar()).agg(F.min("spend")).scalar()
+    days = F.timestamp_diff("MICROSECOND", F.col("first_purchase"), F.col("last_purchase")) / F.lit(MICROS_PER_DAY)
+    return person.select(PERSON, "orders", "spend", "first_purchase", "last_purchase",
+                         safe_ratio(days, F.col("orders") - 1).alias("days_between_orders"),
+                         (F.col("orders") > 1).alias("loyal"), (F.col("spend") >= least).alias("high_value"))
+
+
 def cohort_retention(clean_orders: DataFrame, customers: DataFrame,
                      windows_days: tuple[int, ...] = (90, 180)) -> DataFrame:
     """Per month of first purchase: persons, and the share who bought again
@@ -186,8 +212,6 @@ def cohort_retention(clean_orders: DataFrame, customers: DataFrame,
     order falls in each window) and one per cohort; a person with many
     orders never lands whole in one task.
     """
-    from ..functions.calendar import MICROS_PER_DAY
-
     orders = (clean_orders.select("customer_id", "order_purchase_timestamp")
               .join(customers.select("customer_id", PERSON), "customer_id"))
     first = orders.groupBy(PERSON).agg(F.min("order_purchase_timestamp").alias("first_purchase"))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import haversine_km
@@ -107,3 +111,31 @@ def seller_delivery_performance(clean_orders: DataFrame, items: DataFrame) -> Da
         F.sum("items").alias("item_count"),
         F.avg(F.col("late").cast("double")).alias("late_order_share"),
         F.avg("days").alias("mean_delivery_days"))
+
+
+def plain_name(text: str) -> str:
+    """``text`` without accents, case and white space at its ends."""
+    bare = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M"))
+    return bare.casefold().strip()
+
+
+def city_spellings(*places: DataFrame) -> DataFrame:
+    """Every spelling of a city in ``places`` (``state``, ``spelling``) with the one to use for all.
+
+    Spellings of a state that agree but for accents, case and outer white
+    space are one city; its name is the spelling with the most rows, ties to
+    the smallest.  Rows are counted per spelling first, so names are compared
+    once each, however many rows hold them.
+    """
+    rows = places[0]
+    for more in places[1:]:
+        rows = rows.unionByName(more)
+    counted = rows.dropna().groupBy("state", "spelling").agg(F.count(F.lit(1)).alias("row_count"))
+
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(plain=batch["spelling"].map(plain_name).astype(object))
+
+    named = counted.mapInPandas(name, "state string, spelling string, row_count bigint, plain string")
+    best = F.min(F.struct(-F.col("row_count"), F.col("spelling").alias("city"))).over(Window.partitionBy("state", "plain"))
+    return named.select("state", "spelling", best["city"].alias("city"), "row_count")

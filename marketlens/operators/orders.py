@@ -61,3 +61,24 @@ def delivery_days(clean_orders: DataFrame) -> DataFrame:
     return clean_orders.select(
         "order_id",
         elapsed_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"))
+
+
+def orders_left_out(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
+                    products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders that never reach the order fact, with a flag for every reason.
+
+    The reasons are judged independently, so several may hold.  Whether an
+    order has a payment, a review and so on is an existence test, which
+    neither multiplies orders nor gathers the rows of the other table.
+    """
+    missing = " OR ".join(f"o.{c} IS NULL" for c in ORDER_COLUMNS)
+    known_items = items.select("order_id", "product_id").join(products.select("product_id"), "product_id", "left_semi")
+    flagged = orders.sparkSession.sql(f"""
+        SELECT order_id, order_status, coalesce(order_status <> '{DELIVERED}', true) AS not_delivered, {missing} AS value_missing,
+               NOT EXISTS (SELECT 1 FROM {{items}} i WHERE i.order_id = o.order_id) AS no_known_product,
+               NOT EXISTS (SELECT 1 FROM {{payments}} p WHERE p.order_id = o.order_id) AS no_payment,
+               NOT EXISTS (SELECT 1 FROM {{reviews}} r WHERE r.order_id = o.order_id) AS no_review,
+               NOT EXISTS (SELECT 1 FROM {{customers}} c WHERE c.customer_id = o.customer_id) AS no_customer
+        FROM {{orders}} o""", orders=orders, items=known_items, payments=payments, reviews=reviews, customers=customers)
+    reasons = flagged.columns[2:]
+    return flagged.where(" OR ".join(reasons))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.numeric import safe_ratio
 from .ranking import quantile_buckets, running_totals
 
 
@@ -116,3 +117,21 @@ def hour_lower_median_sketch(summary: DataFrame, person: str = "customer_unique_
     return rows.groupBy(person).agg(
         F.percentile_approx("hour", 0.5, accuracy).cast("double").alias("hour_median"))
 
+
+
+def target_relations(df: DataFrame, columns: Sequence[str], targets: dict[str, str], flag: str) -> DataFrame:
+    """Per column its correlation with each target and its means where ``flag`` is 1 and 0.
+
+    ``targets`` maps result names to target columns.  Everything comes from
+    one pass of mergeable aggregates.  A correlation is null when a side has
+    a single value.
+    """
+    def correlation(column: str, target: str) -> Column:
+        varies = (F.min(column) < F.max(column)) & (F.min(target) < F.max(target))
+        ratio = safe_ratio(F.covar_pop(column, target), F.stddev_pop(column) * F.stddev_pop(target))  # corr() fails on constants
+        return F.when(varies, F.greatest(F.least(ratio, F.lit(1.0)), F.lit(-1.0)))
+
+    rows = [F.struct(F.lit(c).alias("feature"), *[correlation(c, t).alias(name) for name, t in targets.items()],
+                     F.avg(F.when(F.col(flag) == 1, F.col(c))).alias("repeat_mean"),
+                     F.avg(F.when(F.col(flag) == 0, F.col(c))).alias("single_mean")) for c in columns]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -14,7 +14,7 @@ from ..models.specs import SPECS, REPEAT_BUYER
 from ..operators import profiling as pf
 from ..operators import sampling as sm
 from . import relational as R
-from .features import CustomerFeaturePlan
+from .features import STRING_FEATURES, CustomerFeaturePlan
 from ..sources.tables import MarketTables
 
 KEY = "customer_unique_id"
@@ -114,3 +114,12 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_median_purchase_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = CustomerFeaturePlan(MarketTables.load(spark, data_dir))
     return pf.hour_lower_median_sketch(plan.summary)
+
+
+def feature_target_relations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each numeric feature relates to freight value and delivery time,
+    and how it differs between repeat and single buyers."""
+    f = CustomerFeaturePlan(MarketTables.load(spark, data_dir)).materialize().features()
+    numeric = [c for c in f.columns if c not in STRING_FEATURES]
+    targets = {"freight_correlation": "freight_value_mean", "delivery_correlation": "delivery_time_mean"}
+    return pf.target_relations(f, numeric, targets, "repeat_buyer")

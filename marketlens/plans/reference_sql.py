@@ -6,6 +6,8 @@ fan-out of the order fact directly, so it is an independent check of the
 compressed per-order plan the Spark jobs use.  Tests run both and compare.
 """
 
+from .features import DOUBLE_FEATURES, LONG_FEATURES
+
 # Common table expressions: clean orders, centroids, the row-level order fact
 # and the order routes.
 FACT_CTES = """
@@ -437,3 +439,62 @@ SELECT strftime(month, '%Y-%m') AS cohort_month, persons,
        CASE WHEN ts >= month + INTERVAL 1 MONTH + INTERVAL 180 DAY THEN b180 END AS repeat_within_180d_share
 FROM cohorts, data_end
 """
+
+ORDERS_LEFT_OUT_SQL = """
+SELECT order_id, order_status, order_status IS DISTINCT FROM 'delivered' AS not_delivered,
+       (order_id IS NULL OR customer_id IS NULL OR order_status IS NULL OR order_purchase_timestamp IS NULL
+        OR order_approved_at IS NULL OR order_delivered_carrier_date IS NULL
+        OR order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL) AS value_missing,
+       order_id NOT IN (SELECT i.order_id FROM mkt_order_items i JOIN mkt_products p ON p.product_id = i.product_id
+                        WHERE i.order_id IS NOT NULL) AS no_known_product,
+       order_id NOT IN (SELECT order_id FROM mkt_payments WHERE order_id IS NOT NULL) AS no_payment,
+       order_id NOT IN (SELECT order_id FROM mkt_reviews WHERE order_id IS NOT NULL) AS no_review,
+       customer_id NOT IN (SELECT customer_id FROM mkt_customers WHERE customer_id IS NOT NULL) AS no_customer
+FROM mkt_orders
+WHERE order_id NOT IN (
+  SELECT o.order_id
+  FROM mkt_orders o
+  JOIN mkt_order_items i ON i.order_id = o.order_id
+  JOIN mkt_products p ON p.product_id = i.product_id
+  JOIN mkt_payments y ON y.order_id = o.order_id
+  JOIN mkt_reviews r ON r.order_id = o.order_id
+  JOIN mkt_customers c ON c.customer_id = o.customer_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND o.order_approved_at IS NOT NULL
+    AND o.order_delivered_carrier_date IS NOT NULL AND o.order_delivered_customer_date IS NOT NULL
+    AND o.order_estimated_delivery_date IS NOT NULL)
+"""
+
+CUSTOMER_VALUE_SQL = FACT_CTES + """
+, person AS (
+  SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS orders, round(sum(i.price), 2) AS spend,
+         min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase
+  FROM clean o JOIN mkt_order_items i ON i.order_id = o.order_id JOIN mkt_customers c ON c.customer_id = o.customer_id
+  GROUP BY 1
+)
+SELECT *, CASE WHEN orders > 1 THEN (epoch_us(last_purchase) - epoch_us(first_purchase)) / 86400e6 / (orders - 1) END
+            AS days_between_orders,
+       orders > 1 AS loyal, (rank() OVER (ORDER BY spend DESC) - 1) * 5 < count(*) OVER () AS high_value
+FROM person
+"""
+
+CITY_SPELLINGS_SQL = """
+WITH place AS (
+  SELECT customer_state AS state, customer_city AS spelling FROM mkt_customers
+  UNION ALL SELECT seller_state, seller_city FROM mkt_sellers
+  UNION ALL SELECT geolocation_state, geolocation_city FROM mkt_geolocation
+), counted AS (
+  SELECT state, spelling, count(*) AS row_count, trim(lower(strip_accents(spelling)), chr(32) || chr(9) || chr(10) || chr(13)) AS plain
+  FROM place WHERE state IS NOT NULL AND spelling IS NOT NULL GROUP BY ALL
+)
+SELECT state, spelling, first_value(spelling) OVER (PARTITION BY state, plain ORDER BY row_count DESC, spelling) AS city, row_count
+FROM counted
+"""
+
+FEATURE_TARGET_RELATIONS_SQL = _over_features("\nUNION ALL ".join(f"""
+SELECT '{c}' AS feature,
+       CASE WHEN min({c}) < max({c}) AND min(freight_value_mean) < max(freight_value_mean)
+            THEN corr({c}, freight_value_mean) END AS freight_correlation,
+       CASE WHEN min({c}) < max({c}) AND min(delivery_time_mean) < max(delivery_time_mean)
+            THEN corr({c}, delivery_time_mean) END AS delivery_correlation,
+       avg({c}) FILTER (repeat_buyer = 1) AS repeat_mean, avg({c}) FILTER (repeat_buyer = 0) AS single_mean
+FROM f""" for c in DOUBLE_FEATURES + LONG_FEATURES))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import orders as od
+from ..operators import customers as cu
 from ..operators.customers import PERSON, SUMS_MEANS_COLUMNS
 from ..operators.fact import fact_coordinates as _fact_coordinates
+from ..operators.geo import city_spellings as _city_spellings
 from ..operators.geo import locate_parties as _locate_parties
 from ..operators.geo import zip_centroids as _zip_centroids
 from ..sources.tables import MarketTables, read_table
@@ -205,3 +207,22 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = MarketTables.load(spark, data_dir)
     return cohort_retention(od.preprocessed_orders(t.orders), t.customers)
+
+
+def orders_left_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that the order fact lacks, with every reason."""
+    t = MarketTables.load(spark, data_dir)
+    return od.orders_left_out(t.orders, t.order_items, t.payments, t.reviews, t.products, t.customers)
+
+
+def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loyal and high-value persons by true spend over clean orders."""
+    t = MarketTables.load(spark, data_dir)
+    return cu.customer_value(od.preprocessed_orders(t.orders), t.order_items, t.customers)
+
+
+def city_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name for all spellings of a city among customers, sellers and recorded points."""
+    t = MarketTables.load(spark, data_dir)
+    return _city_spellings(*[table.select(F.col(f"{prefix}_state").alias("state"), F.col(f"{prefix}_city").alias("spelling"))
+                             for table, prefix in ((t.customers, "customer"), (t.sellers, "seller"), (t.geolocation, "geolocation"))])

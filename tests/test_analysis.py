@@ -8,6 +8,7 @@ import pytest
 
 from marketlens.operators import profiling as pf
 from marketlens.operators import sampling as sm
+from marketlens.operators.geo import plain_name
 from marketlens.plans import analysis as A
 from marketlens.plans import reference_sql as Q
 
@@ -123,3 +124,15 @@ def test_histogram_all_equal(spark):
     df = spark.createDataFrame([(3.0,), (3.0,)], "x double")
     rows = pf.histogram(df, "x", 4).orderBy("bin").collect()
     assert rows[0]["count"] == 2 and all(r.lower == 3.0 and r.upper == 3.0 for r in rows)
+
+
+def test_feature_target_relations(spark, sf_mid):
+    assert assert_same(A.feature_target_relations(spark, sf_mid), Q.FEATURE_TARGET_RELATIONS_SQL, sf_mid) == 28
+    one = spark.createDataFrame([(1.0, 2.0, 0), (1.0, 3.0, 0)], "a double, b double, repeat_buyer int")
+    rows = {r.feature: tuple(r)[1:] for r in pf.target_relations(one, ["a", "b"], {"x": "b"}, "repeat_buyer").collect()}
+    assert rows == {"a": (None, None, 1.0), "b": (1.0, None, 2.5)}
+
+
+def test_city_spellings_of_one_city():
+    assert {plain_name(n) for n in (" Sao Rita", "são rita", "SÃO RITA\t", "são rita")} == {"sao rita"}
+    assert plain_name("sao  rita") != plain_name("sao rita")

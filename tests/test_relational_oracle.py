@@ -44,6 +44,9 @@ CASES = [
     ("category_revenue_by_month", Q.CATEGORY_REVENUE_BY_MONTH_SQL),
     ("review_response_time", Q.REVIEW_RESPONSE_TIME_SQL),
     ("customer_cohort_retention", Q.CUSTOMER_COHORT_RETENTION_SQL),
+    ("orders_left_out", Q.ORDERS_LEFT_OUT_SQL),
+    ("customer_value", Q.CUSTOMER_VALUE_SQL),
+    ("city_spellings", Q.CITY_SPELLINGS_SQL),
 ]
 
 
@@ -53,7 +56,8 @@ def test_matches_reference_sql(spark, sf_mid, name, sql):
 
 
 @pytest.mark.parametrize("name", ["customer_features", "customer_modes", "order_fact",
-                                  "customer_sums_means", "typed_review_timestamps"])
+                                  "customer_sums_means", "typed_review_timestamps",
+                                  "orders_left_out", "customer_value", "city_spellings"])
 def test_odd_tables(spark, data_root, name):
     odd = str(data_root / "odd")
     sql = dict(CASES)[name]
