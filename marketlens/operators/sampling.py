@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranking import hash_bucket, hash_order_key, running_totals
+from .ranking import hash_bucket, hash_order_key, quantile_buckets, running_totals
 
 
 def _ceil_share(n: Column, share: float) -> Column:
@@ -39,6 +39,19 @@ def random_split(df: DataFrame, key: str = "customer_unique_id", test_share: flo
             .drop("_hkey", "_hbucket", "_position"))
 
 
+def time_split(df: DataFrame, time: str, key: str, test_share: float = 0.2) -> DataFrame:
+    """Add ``split``: 'test' for exactly the ceil(test_share * n) latest rows by
+    ``time``, of equal times those with the larger ``key``; 'train' for the rest.
+
+    A model tested this way is judged on what came after all it has seen."""
+    n = df.agg(F.count(F.lit(1))).scalar()
+    placed = quantile_buckets(df.withColumn("_time", F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(time))),
+                              [], "_time", descending=True)
+    ranked = running_totals(placed, [], "_bucket", [F.desc(time), F.desc(key)])
+    return (ranked.withColumn("split", F.when(F.col("_position") <= _ceil_share(n, test_share), "test").otherwise("train"))
+            .drop("_time", "_bucket", "_position"))
+
+
 def stratified_quotas(class_counts: dict, test_share: float) -> dict:
     """Test rows per class: floor(t * n_c / n) each, the remaining rows one
     each to the largest remainders (ties to the smaller class value)."""

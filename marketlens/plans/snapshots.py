@@ -28,13 +28,13 @@ PERSON = cu.PERSON
 COUNTED = {"distinct_product_categories": "product_category_name", "order_count": "order"}
 
 
-def _next_month(*times: Column) -> Column:
+def next_month(*times: Column) -> Column:
     """The first of the month after the latest of ``times``; null if one is null."""
     months = [F.add_months(F.trunc(t, "month"), 1) for t in times]
     return months[0] if len(months) == 1 else F.when(months[0].isNotNull() & months[1].isNotNull(), F.greatest(*months))
 
 
-def _until_next(df: DataFrame, keys: list[str], last: Column) -> DataFrame:
+def until_next(df: DataFrame, keys: list[str], last: Column) -> DataFrame:
     """One row for every ``snapshot`` from a row's ``known`` month to the one before the next row's."""
     following = F.lead("known").over(Window.partitionBy(*keys).orderBy("known"))
     until = F.coalesce(F.add_months("following", -1), last)
@@ -70,10 +70,10 @@ def _hour_median() -> Column:
 def person_states(tables: MarketTables) -> DataFrame:
     """What is known of every person from each month on in which that changed."""
     clean = preprocessed_orders(tables.orders).withColumn(
-        "order_known", _next_month(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")))
+        "order_known", next_month(F.col("order_purchase_timestamp"), F.col("order_delivered_customer_date")))
     last = tables.orders.agg(F.trunc(F.max("order_purchase_timestamp"), "month")).scalar()
     clean = clean.where(F.col("order_known") <= last)
-    reviews = tables.reviews.withColumn("review_known", _next_month(strict_timestamp_ntz(F.col("review_creation_date"))))
+    reviews = tables.reviews.withColumn("review_known", next_month(strict_timestamp_ntz(F.col("review_creation_date"))))
     centroids = zip_centroids(tables.geolocation)
     summary = (order_summary(clean, tables.order_items, tables.payments, reviews.where("review_known is not null"), tables.products,
                              tables.customers, centroids, order_columns=("order_known",), review_groups=("review_known",))
@@ -105,12 +105,12 @@ def monthly_features(tables: MarketTables) -> DataFrame:
     states = person_states(tables).where("last_purchase is not null").checkpoint()
     last = tables.orders.agg(F.trunc(F.max("order_purchase_timestamp"), "month")).scalar()
     months = states.groupBy("known").agg(F.max("last_purchase").alias("anchor"))
-    anchors = _until_next(months.withColumn("anchor", F.max("anchor").over(Window.orderBy("known"))), [], last)  # a row a month
+    anchors = until_next(months.withColumn("anchor", F.max("anchor").over(Window.orderBy("known"))), [], last)  # a row a month
     persons = states.select(
         PERSON, "known", *cu.sums_and_means(), "last_purchase", _hour_median().alias("hour_median"),
         *[F.col(name)["value"].alias(name) for name in cu.MODE_COLUMNS], *COUNTED,
         safe_ratio(F.col("km"), F.col("routes")).alias("avg_distance_km"))
-    found = with_derived_features(_until_next(persons, [PERSON], last).join(F.broadcast(anchors), "snapshot"),
+    found = with_derived_features(until_next(persons, [PERSON], last).join(F.broadcast(anchors), "snapshot"),
                                   F.col("anchor"), tables.category_translation)
     return found.select("snapshot", *FEATURE_COLUMNS).where(complete_feature_row())
 
