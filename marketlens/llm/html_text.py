@@ -1,16 +1,20 @@
 """Main text of web pages, with the site's own template removed.
 
-Pages of one host repeat the same menus, boxes and notices.  Every element
-subtree is hashed, Spark counts on how many pages of the host each hash
-occurs, and subtrees that recur on many pages are deleted.  Elements whose
-tag or class names them as page furniture go in any case.  An article's own
-words may recur as well, in quotations, table cells or list items, so inside
-an article only boxes go that recur and also look like furniture.
+Pages of one host repeat the same menus, boxes and notices.  The subtree of
+every box is hashed, Spark counts on how many pages of the host each hash
+occurs, and subtrees that recur on most pages are deleted.  Elements whose tag
+or class names them as page furniture go in any case, and so do boxes of links
+outside the article, since a page alone shows what they are.  The words of a
+text may recur as well, in quotations, table cells or list items, so
+paragraphs and items never go by themselves, and inside an article only boxes
+go that recur and also look like furniture.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -53,12 +57,15 @@ CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd
 #: Elements that hold the whole page or article.
 PAGE_TAGS = frozenset("article main body html".split())
 
-_TOKEN = re.compile(r"""
-      <!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>
-    | <[!?/][^>]*>
-    | (?P<text>[^<]+|<)""", re.X | re.S | re.I)
+#: Elements that the search for an element to close does not leave.
+SCOPE_TAGS = ("table", "ul", "ol", "dl", "div", "article", "section")
+#: Elements whose content is no markup, with their ends.
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style")}
+
+_TAG_NAME = r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)"
+_TAG = re.compile(_TAG_NAME + r"""(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.I)
+#: For pages with an open quotation mark: a tag ends at the next bracket.
+_BROKEN_TAG = re.compile(_TAG_NAME + "(?P<attributes>[^>]*)>", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -69,6 +76,7 @@ class Element:
     furniture: bool = False
     in_article: bool = False
     named_box: bool = False
+    lost: bool = False
     hash: int = 0
     parts: list[str] = field(default_factory=list)
     #: Characters of text, those of them in links, and links.
@@ -76,11 +84,12 @@ class Element:
     linked: int = 0
     links: int = 0
 
+    def menu(self) -> bool:
+        return self.tag in BOX_TAGS and self.links >= MENU_LINKS and 2 * self.linked > self.chars
+
     def removable(self) -> bool:
         """Whether recurrence on other pages makes this element template."""
-        if self.tag in PAGE_TAGS or not self.in_article:
-            return self.tag not in PAGE_TAGS
-        return self.tag in BOX_TAGS and (self.named_box or self.links >= MENU_LINKS and 2 * self.linked > self.chars)
+        return self.tag in BOX_TAGS and (not self.in_article or self.named_box or self.menu())
 
 
 def has_name(attributes: str, words: frozenset[str]) -> bool:
@@ -93,21 +102,57 @@ def is_furniture(tag: str, attributes: str) -> bool:
     return tag in FURNITURE_TAGS or tag not in PAGE_TAGS and has_name(attributes, FURNITURE_WORDS)
 
 
+def tokens(html: str) -> Iterator[tuple[str, re.Match | None]]:
+    """Texts and tags in order, each read once, however broken the markup is.
+
+    An unclosed comment, script or style hides the rest of the page.
+    """
+    at, last, tag = 0, html.rfind(">"), _TAG
+    while at < len(html):
+        opens = html.find("<", at)
+        if not 0 <= opens < last:
+            yield html[at:].partition("<!--")[0], None
+            return
+        if opens > at:
+            yield html[at:opens], None
+        if html.startswith("<!--", opens):
+            at = html.find("-->", opens + 4) + 3
+            if at < 3:
+                return
+            continue
+        found = tag.match(html, opens)
+        if found is None and tag is _TAG and (found := _BROKEN_TAG.match(html, opens)):
+            tag = _BROKEN_TAG
+        if found is None:
+            markup = html[opens + 1] in "!?/"
+            if not markup:
+                yield "<", None
+            at = html.find(">", opens) + 1 if markup else opens + 1
+            continue
+        at = found.end()
+        if not found["end"] and (raw := RAW_ENDS.get(found["tag"].lower())):
+            if not (ends := raw.search(html, at)):
+                return
+            at = ends.end()
+            continue
+        yield "", found
+
+
 def parse(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     """Text blocks with the element that holds each, and all elements with their subtree hashes."""
-    top = here = Element("")
+    open_elements, places = [Element("")], defaultdict(list)  # the places of each tag among the open elements
     blocks, elements, text = [], [], []
 
     def flush() -> None:
         words = " ".join("".join(text).split())
         text.clear()
         if words:
-            blocks.append((here, words))
-            here.parts.append(words)
+            blocks.append((open_elements[-1], words))
+            open_elements[-1].parts.append(words)
 
-    def close(until: Element) -> None:
-        nonlocal here
-        while here is not until:
+    def close(place: int) -> None:
+        while len(open_elements) > place:
+            here = open_elements[-1]
             if here.tag in BLOCK_TAGS:
                 flush()
             here.hash = xxhash.xxh64_intdigest("\x00".join((here.tag, *here.parts))) - (1 << 63)
@@ -119,40 +164,36 @@ def parse(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
             here.parent.chars += here.chars
             here.parent.linked += here.linked
             here.parent.links += here.links
-            here = here.parent
+            places[here.tag].pop()
+            open_elements.pop()
 
-    for token in _TOKEN.finditer(html):
-        if (chars := token["text"]) is not None:
+    innermost = lambda tags: max((places[t][-1] for t in tags if places[t]), default=0)
+    for chars, token in tokens(html):
+        if token is None:
             text.append(unescape(chars))
-            here.chars += len(chars.strip())
-            continue
-        tag = (token["tag"] or "").lower()
-        if not tag:
+            open_elements[-1].chars += len(chars.strip())
             continue
+        tag = token["tag"].lower()
         if tag in BLOCK_TAGS:
             flush()
         elif tag == "br":
             text.append(" ")
         if tag in VOID_TAGS:
             continue
-        match = here
         if token["end"]:
-            while match is not top and match.tag != tag:
-                match = match.parent
-            if match is not top:
-                close(match.parent)
+            if places[tag]:
+                close(places[tag][-1])
             continue
-        if ends := CLOSED_BY_NEXT.get(tag):
-            while match is not top and match.tag not in ends and match.tag not in ("table", "ul", "ol", "dl", "div", "article", "section"):
-                match = match.parent
-            if match.tag in ends:
-                close(match.parent)
+        if (ends := CLOSED_BY_NEXT.get(tag)) and innermost(ends) > innermost(SCOPE_TAGS):
+            close(innermost(ends))
+        here = open_elements[-1]
         in_article = here.in_article or here.tag in ("article", "main")
-        here = Element(tag, here, here.furniture or is_furniture(tag, token["attributes"]), in_article,
-                       in_article and tag in BOX_TAGS and has_name(token["attributes"], BOX_WORDS))
-        elements.append(here)
+        places[tag].append(len(open_elements))
+        elements.append(Element(tag, here, here.furniture or is_furniture(tag, token["attributes"]), in_article,
+                                in_article and tag in BOX_TAGS and has_name(token["attributes"], BOX_WORDS)))
+        open_elements.append(elements[-1])
     flush()
-    close(top)
+    close(1)
     return blocks, elements
 
 
@@ -162,23 +203,17 @@ def template_candidates(html: str) -> list[int]:
 
 
 def main_text(html: str, template: set[int]) -> str:
-    """The page's blocks outside furniture and ``template`` subtrees, one a line.
+    """The page's blocks outside furniture, menus and ``template`` subtrees, one a line.
 
     A page with an article or main element has its text there; otherwise
     everything that is left counts.
     """
     blocks, elements = parse(html)
-
-    def kept(element: Element) -> bool:
-        while element.parent is not None:
-            if element.furniture or element.removable() and element.hash in template:
-                return False
-            element = element.parent
-        return True
-
-    blocks = [(e, text) for e, text in blocks if kept(e)]
+    for e in elements:  # parents come first
+        e.lost = (e.parent.lost or e.furniture or e.menu() and not e.in_article or e.removable() and e.hash in template)
     marked = any(e.tag in ("article", "main") and not e.furniture for e in elements)
-    return "\n".join(text for e, text in blocks if not marked or e.in_article or e.tag in ("article", "main"))
+    return "\n".join(text for e, text in blocks
+                     if not e.lost and (not marked or e.in_article or e.tag in ("article", "main")))
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
@@ -191,14 +226,15 @@ def _main_text(pages: pd.Series, templates: pd.Series) -> pd.Series:
     return pd.Series([main_text(page, set() if t is None else set(t)) for page, t in zip(pages, templates)], dtype=object)
 
 
-def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 10,
-                      min_share: float = 0.05) -> DataFrame:
+def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 3,
+                      min_share: float = 0.5) -> DataFrame:
     """``pages`` with their main ``text``; an input column of that name is replaced.
 
-    A subtree is template if it occurs on at least ``min_pages`` pages and
-    ``min_share`` of the pages of its host; inside an article, only if it is
-    also named as a box or mostly links.  Null and empty pages have an
-    empty text; unclosed and stray tags are tolerated; pages without a host
+    The subtree of a box is template if it occurs on at least ``min_pages``
+    pages and ``min_share`` of the pages of its host; inside an article, only
+    if it is also named as a box or mostly links.  Null and empty pages have an
+    empty text; unclosed and stray tags are tolerated, and pages
+    of any length take time in proportion; pages without a host
     form one site; repeated rows count as pages of their own; an empty table
     stays empty.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -123,8 +124,9 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
     assert got[3] == "Title 3 & more\nOne boldly <kept> line\nQuoted everywhere"
     assert (got[30], got[31], got[32]) == ("", "", "a < b\nc")
-    few = html_text.extract_main_text(spark.createDataFrame(rows[:5], "page_id int, url string, html string")).first()
-    assert few.text.endswith("Quoted everywhere\nRead our other stories")
+    few = html_text.extract_main_text(spark.createDataFrame(rows[:5], "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in few} == {i: got[i] for i in range(5)}  # the size of the site makes no difference
+    assert html_text.extract_main_text(spark.createDataFrame(rows[:1], "page_id int, url string, html string")).first().text.endswith("stories")
     assert html_text.extract_main_text(spark.createDataFrame([], "url string, html string, text string")).count() == 0
 
 
@@ -137,6 +139,34 @@ def test_recurring_words_of_an_article_stay(spark):
     assert got.text == "Dish 7\nServes four people.\nStep 7\nSalt\nWater\nVegan\nYes\n7 g"
 
 
+def test_pages_without_an_article(spark):
+    page = lambda i: f"""<body><ul><li><a href=/a>Soups</a><li><a href=/b>Cakes</a><li><a href=/c>Drinks</a></ul><div>Cook with us!</div>
+        <h1>Dish {i}</h1><p>Serves four people.<ul><li>Salt<li>{i} g of flour</ul><p>Step {i} <a href=/x>as ever</a></body>"""
+    for pages in (4, 9, 12):
+        rows = [(f"http://h.org/{i}", page(i)) for i in range(pages)]
+        got = html_text.extract_main_text(spark.createDataFrame(rows, "url string, html string")).where("url like '%/3'").first()
+        assert got.text == "Dish 3\nServes four people.\nSalt\n3 g of flour\nStep 3 as ever"
+
+
+def test_broken_pages_take_time_in_proportion():
+    broken = {"<a ": "", '<a ">" ': "", "<div>x": "x", "<b>": "", "<!--": "", "<script>": "", "<p><i></i></p>": "", "<ul><li></b>y": "y"}
+    for markup, shown in broken.items():
+        seconds = []
+        for times in (10_000, 80_000):
+            start = time.process_time()
+            text = html_text.main_text("start<br>" + markup * times + "<p>", set())
+            seconds.append(time.process_time() - start)
+            assert text.startswith("start") and text.count(shown or "start") >= (times if shown else 1)
+        assert seconds[1] < 30 * seconds[0] + 0.5  # eight times the length; 64 times the time if it were quadratic
+
+
+def test_markup_as_browsers_read_it():
+    read = lambda html: html_text.main_text(html, set())
+    assert read("a <!-- b > c") == "a" and read("1 < 2 > 1") == "1 < 2 > 1" and read("a <b") == "a <b"
+    assert read('<p title="a > b">x</p><p title="open>y</p>z') == "x\ny\nz"
+    assert read("<style>p > a {}</style>a<script>if (a < b) '</p>'</script>b") == "ab"
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf_small):
     import corpus_pipeline
 
