@@ -87,3 +87,13 @@ def test_versioned_table_merge_and_replay(spark, tmp_path):
     t.merge(upd, spark.createDataFrame([(1,)], "k int"), 1)
     t.merge(upd, spark.createDataFrame([(1,)], "k int"), 1)  # replayed batch
     assert sorted((r.k, r.v) for r in t.read().collect()) == [(2, "B"), (3, "c")]
+
+
+def test_an_update_writes_only_the_parts_it_touches(spark, tmp_path):
+    t = VersionedTable(spark, str(tmp_path / "vt"), "k", parts=8)
+    t.write_version(spark.range(100).selectExpr("id AS k", "0 AS v"), 0)
+    t.merge(spark.createDataFrame([(7, 1)], "k bigint, v int"), None, 1)
+    assert len(list((tmp_path / "vt" / "v=1").glob("_part=*"))) == 1
+    assert {r.k: r.v for r in t.read().collect()} == {k: int(k == 7) for k in range(100)}
+    t.merge(t.read().limit(0), t.read().select("k"), 2)  # parts that lose all their rows
+    assert t.read().count() == 0 and t.read(before=2).count() == 100

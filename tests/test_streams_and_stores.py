@@ -5,11 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from marketlens.models.store import ModelStore
 from marketlens.operators.profiling import exact_quantiles
 from marketlens.sources.versioned_table import VersionedTable
-from marketlens.streaming.jobs import JSON_TIMES
+from marketlens.streaming.jobs import JSON_TIMES, model_scoring_stream
 from marketlens.streaming.sources import run_to_completion, table_stream
 
 
@@ -51,3 +54,14 @@ def test_rows_in_transit_keep_microseconds(spark):
     sent = row.select(F.to_json(F.struct("t", "n"), JSON_TIMES).alias("row"))
     back = sent.select(F.from_json("row", row.schema, JSON_TIMES).alias("r")).select("r.*")
     assert back.collect() == row.collect()
+
+
+def test_the_last_row_of_a_person_is_scored(spark, tmp_path):
+    store, features = ModelStore(spark, str(tmp_path / "models")), str(tmp_path / "features")
+    store.save(PipelineModel([SQLTransformer(statement="SELECT *, price_mean AS prediction FROM __THIS__")]), "freight_value")
+    rows = [(f"p{i % 50}", float(i)) for i in range(500)]
+    for part in (rows[:300], rows[300:]):
+        spark.createDataFrame(part, "customer_unique_id string, price_mean double").coalesce(1).write.mode("append").parquet(features)
+    model_scoring_stream(spark, features, store, "freight_value", str(tmp_path / "scores"), str(tmp_path / "checkpoint"))
+    found = VersionedTable(spark, str(tmp_path / "scores"), "customer_unique_id").read().collect()
+    assert {r.customer_unique_id: r.prediction for r in found} == dict(rows)
