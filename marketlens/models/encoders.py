@@ -1,16 +1,17 @@
 """Feature encoding as persistable Spark ML stages.
 
 ``FeatureEncoder`` fits, on the training rows only, population means and
-standard deviations of the numeric columns and the sorted category lists of
+standard deviations of the numeric columns and a dictionary of the values of
 the text columns; ``FeatureEncoderModel`` turns raw feature rows into one
 ``features`` vector: standardised numbers first, then one-hot indicators or
-ordinal codes.  Both are saved with the model (``DefaultParamsWritable``),
-so a stored model scores raw feature rows.
-
-Fitting is one aggregate over the training rows.  Transforming is a single
-projection of built-in expressions - no Python runs per row.  Ordinal codes
-for large category lists (cities) come from a broadcast join against the
-model's own category list, whose size is fixed by the fitted model.
+ordinal codes.  Both are saved with the model, so a stored model scores raw
+feature rows.
+
+The dictionary is a stored table of distinct values, numbered in sorted order
+by bucketed ranks.  Columns such as the city may have any number of values:
+they never meet in one task, and rows find their codes by a join, for which
+Spark knows the size of the table.  Only the values of one-hot columns come to
+the driver, as each is an element of the vector.
 """
 
 from __future__ import annotations
@@ -19,18 +20,18 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLWritable)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ranking import running_totals
+from ..sources.storage import fresh_dir
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                  T.DecimalType)
 
-#: Above this many categories, ordinal codes use a broadcast join instead of
-#: an inline literal list.
-INLINE_CATEGORY_LIMIT = 256
-
 
 def split_feature_types(schema: T.StructType, columns: list[str]) -> tuple[list[str], list[str]]:
     """(numeric, text) columns in their given order; anything else is an error."""
@@ -46,6 +47,15 @@ def split_feature_types(schema: T.StructType, columns: list[str]) -> tuple[list[
     return numeric, text
 
 
+def category_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column``, ``value`` and ``code``: the distinct values of each text column, numbered from 0 in code-point order."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns]))
+    values = df.select(pairs.alias("pair")).select("pair.*").dropna().distinct()
+    first_bytes = F.conv(F.rpad(F.substring(F.hex("value"), 1, 4), 4, "0"), 16, 10).cast("int")
+    ranked = running_totals(values.withColumn("_bucket", first_bytes), ["column"], "_bucket", [F.col("value")])
+    return ranked.select("column", "value", (F.col("_position") - 1).alias("code"))
+
+
 class _EncoderParams(Params):
     numericCols = Param(Params._dummy(), "numericCols", "numeric input columns",
                         TypeConverters.toListString)
@@ -76,26 +86,48 @@ class FeatureEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultPa
         for c in num:
             x = F.col(c).cast("double")
             aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
-        for c in cats:
-            aggs.append(F.array_sort(F.collect_set(F.col(c))).alias(f"c_{c}"))
         row = df.agg(*aggs).first() if aggs else None
         means = [float(row[f"m_{c}"] or 0.0) for c in num]
         stds = [float(row[f"s_{c}"] or 0.0) for c in num]
-        categories = {c: list(row[f"c_{c}"] or []) for c in cats}
+        one_hot, dictionary = self.getOrDefault(self.oneHotCols), None
+        if cats:
+            path = fresh_dir(df.sparkSession, "dictionary")
+            category_dictionary(df, cats).write.parquet(path)
+            dictionary = df.sparkSession.read.parquet(path)
+        listed = dictionary.where(F.col("column").isin(one_hot)).orderBy("code").collect() if one_hot else []
         model = FeatureEncoderModel(
             numericCols=num, oneHotCols=self.getOrDefault(self.oneHotCols),
             ordinalCols=self.getOrDefault(self.ordinalCols), outputCol=self.getOrDefault(self.outputCol),
             means=means, stds=stds,
-            categories=[categories[c] for c in cats])
+            categories=[[row.value for row in listed if row.column == c] for c in one_hot])
+        model.dictionary = dictionary
         return model
 
 
-class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.dictionary is not None:
+            self.instance.dictionary.write.parquet(f"{path}/dictionary")
+
+
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> "FeatureEncoderModel":
+        model = super().load(path)
+        if model.getOrDefault(model.oneHotCols) + model.getOrDefault(model.ordinalCols):
+            model.dictionary = self.sparkSession.read.parquet(f"{path}/dictionary")
+        return model
+
+
+class FeatureEncoderModel(Model, _EncoderParams, MLReadable, MLWritable):
     """Applies fitted scaling and category codes; see the module docs."""
 
+    #: The stored values and codes of all text columns.
+    dictionary: DataFrame | None = None
+
     means = Param(Params._dummy(), "means", "population means", TypeConverters.toListFloat)
     stds = Param(Params._dummy(), "stds", "population standard deviations", TypeConverters.toListFloat)
-    categories = Param(Params._dummy(), "categories", "sorted categories per text column",
+    categories = Param(Params._dummy(), "categories", "sorted categories per one-hot column",
                        TypeConverters.identity)
 
     @keyword_only
@@ -105,11 +137,17 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
 
+    def write(self) -> _EncoderWriter:
+        return _EncoderWriter(self)
+
+    @classmethod
+    def read(cls) -> _EncoderReader:
+        return _EncoderReader(cls)
+
     # -- pieces -------------------------------------------------------------
 
     def _cat_lists(self) -> dict[str, list[str]]:
-        cols = self.getOrDefault(self.oneHotCols) + self.getOrDefault(self.ordinalCols)
-        return dict(zip(cols, self.getOrDefault(self.categories)))
+        return dict(zip(self.getOrDefault(self.oneHotCols), self.getOrDefault(self.categories)))
 
     def scaled_columns(self) -> list[Column]:
         out = []
@@ -129,21 +167,11 @@ class FeatureEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultP
     def with_ordinal_codes(self, df: DataFrame, suffix: str = "_code") -> DataFrame:
         """Add ``<col><suffix>``: zero-based position in the sorted categories,
         -1 for a value not among them (null included)."""
-        spark = df.sparkSession
         for c in self.getOrDefault(self.ordinalCols):
-            cats = self._cat_lists()[c]
-            name = f"{c}{suffix}"
-            if len(cats) <= INLINE_CATEGORY_LIMIT:
-                pos = F.array_position(F.array(*[F.lit(v) for v in cats]) if cats
-                                       else F.array().cast("array<string>"), F.col(c))
-                df = df.withColumn(name, (F.coalesce(pos, F.lit(0)) - 1).cast("bigint"))
-            else:
-                # The category list is the fitted model's own parameter, already
-                # held in driver memory: broadcasting it is bounded by the model.
-                codes = spark.createDataFrame(list(enumerate(cats)), f"_code bigint, _value string")
-                df = (df.join(F.broadcast(codes), F.col(c) == F.col("_value"), "left")
-                      .withColumn(name, F.coalesce(F.col("_code"), F.lit(-1)).cast("bigint"))
-                      .drop("_code", "_value"))
+            codes = self.dictionary.where(F.col("column") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+            df = (df.join(codes, F.col(c) == F.col("_value"), "left")
+                  .withColumn(f"{c}{suffix}", F.coalesce(F.col("_code"), F.lit(-1)).cast("bigint"))
+                  .drop("_code", "_value"))
         return df
 
     def feature_names(self) -> list[str]:

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from marketlens.models.encoders import FeatureEncoder, FeatureEncoderModel
 from marketlens.operators import profiling as pf
 from marketlens.operators import sampling as sm
 from marketlens.operators.geo import plain_name
@@ -30,8 +31,6 @@ def test_matches_reference_sql(spark, sf_mid, name, sql):
 
 
 def test_scale_and_encoders_on_small_vectors(spark):
-    from marketlens.models.encoders import FeatureEncoder
-
     df = spark.createDataFrame([(1.0, "b"), (2.0, "a"), (3.0, "b")], "x double, c string")
     m = FeatureEncoder(numericCols=["x"], oneHotCols=["c"]).fit(df)
     got = [r[0] for r in df.select(m.scaled_columns()[0]).collect()]
@@ -42,15 +41,17 @@ def test_scale_and_encoders_on_small_vectors(spark):
     assert [r.c_code for r in o.with_ordinal_codes(apply).collect()] == [0, 1, -1]
 
 
-def test_ordinal_codes_by_join_match_inline(spark, monkeypatch):
-    from marketlens.models import encoders
-
-    df = spark.createDataFrame([(f"v{i:04d}",) for i in range(600)] + [(None,)], "c string")
-    m = encoders.FeatureEncoder(ordinalCols=["c"]).fit(df)
-    big = {r.c: r.c_code for r in m.with_ordinal_codes(df).collect()}
-    monkeypatch.setattr(encoders, "INLINE_CATEGORY_LIMIT", 10_000)
-    small = {r.c: r.c_code for r in m.with_ordinal_codes(df).collect()}
-    assert big == small and big[None] == -1 and big["v0000"] == 0 and big["v0599"] == 599
+def test_ordinal_codes_follow_sorted_order_and_survive_storage(spark, tmp_path):
+    values = [f"v{i:04d}" for i in range(600)] + ["", "a", "aa", "a\0", "é", "\U0001f600", "z" * 300]
+    df = spark.createDataFrame([(v, v[:1]) for v in values] + [(None, None)], "c string, first string")
+    model = FeatureEncoder(ordinalCols=["c"], oneHotCols=["first"]).fit(df)
+    model.save(str(tmp_path / "encoder"))
+    loaded = FeatureEncoderModel.load(str(tmp_path / "encoder"))
+    expected = {v: i for i, v in enumerate(sorted(values, key=str.encode))} | {None: -1}
+    for m in (model, loaded):
+        assert {r.c: r.c_code for r in m.with_ordinal_codes(df).collect()} == expected
+    assert loaded.transform(df).where("c = 'aa'").first().features == model.transform(df).where("c = 'aa'").first().features
+    assert loaded.feature_names() == [f"first={v}" for v in ("", "a", "v", "z", "é", "\U0001f600")] + ["c"]
 
 
 def test_stratified_quotas():
