@@ -52,6 +52,10 @@ def word_column(word: str) -> int:
     return xxhash.xxh64_intdigest(word.encode()) % COLUMNS
 
 
+#: Shorter benchmark items are ordinary phrases.
+LEAST_WORDS = 3
+
+
 @dataclass(frozen=True)
 class Passage:
     item_id: object
@@ -63,14 +67,15 @@ class Passage:
 def passages(text: str, answer: str | None) -> Iterator[tuple[list[str], list[str]]]:
     """(words, answer words) of each stretch of up to :data:`PASSAGE` words.
 
-    Every stretch has the whole answer; without a given one there are no answer words.
+    Every stretch has the whole answer; without a given one there are no answer
+    words.  A few words left over are no evidence alone, so the last stretch
+    then reaches back for as many as the others have.  Texts under
+    :data:`LEAST_WORDS` have no passages: such phrases stand in any document.
     """
     words = plain_words(text)
-    for at in range(0, len(words), PASSAGE):
+    for at in range(0, len(words) if len(words) >= LEAST_WORDS else 0, PASSAGE):
         part = words[at:at + PASSAGE]
-        if len(part) < 5 and at:
-            continue  # a few words left over say nothing; the stretches before cover the text
-        yield part, plain_words(answer or "")
+        yield (words[-PASSAGE:] if len(part) < 5 and at else part), plain_words(answer or "")
 
 
 def common_subsequence(a: list[str], b: list[str]) -> int:
@@ -266,7 +271,8 @@ class _Search:
     def _overlap(self, passage: Passage, around: pa.Array, near: pa.Array) -> float:
         """Share of the passage found in order ``around``; 0 unless that and the answer's share ``near`` it suffice."""
         share = common_subsequence(passage.words, around.to_pylist()) / len(passage.words)
-        needed = self.order if len(passage.words) >= 10 else 1.0
+        size = len(passage.words)
+        needed = self.order if size >= 10 else 1.0 if size < 8 else 1 - 1 / size
         if share < needed or passage.answer and (
                 common_subsequence(passage.answer, near.to_pylist()) < self.answer * len(passage.answer)):
             return 0.0
@@ -284,7 +290,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
     ``answer`` may name a benchmark column that holds the answers; a share of
     ``answer_share`` of their words must then be near the passage.  Whole
     texts are searched, in windows of :data:`PASSAGE` words.  Passages under
-    ten words must be there completely.  Null and empty texts, in either
+    eight words must be there completely, those under ten but for one word, and
+    items under :data:`LEAST_WORDS` words are never reported.  Null and empty texts, in either
     table, contain nothing; repeated rows and rows without an id are reported
     like others; without benchmark rows nothing is found.
 

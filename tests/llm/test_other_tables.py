@@ -177,3 +177,14 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf_small):
             made = stage(spark, frame, sf_small).checkpoint()
             assert name == "source mixture" or made.columns == docs.columns
             assert frame.isEmpty() or made.count() > 0
+
+
+def test_short_items_and_last_words_of_long_ones(spark):
+    rng = random.Random(9)
+    nine, long = sentence(rng, 9), sentence(rng, 67)
+    changed = " ".join("other" if i == 8 else w for i, w in enumerate(nine.split()))
+    docs = [(1, f"{sentence(rng, 40)} Paris {sentence(rng, 40)}"), (2, f"{sentence(rng, 40)} {changed} {sentence(rng, 40)}"),
+            (3, f"{sentence(rng, 90)} {' '.join(long.split()[-55:])} {sentence(rng, 40)}"), (4, sentence(rng, 200))]
+    benchmark = spark.createDataFrame([(1, "Paris"), (2, nine), (3, long)], "item_id int, text string")
+    found = decontaminate.find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(2, 2), (3, 3)}
