@@ -105,18 +105,14 @@ def preview(df: DataFrame, key: str, rows: int = 5) -> DataFrame:
             .withColumn("column_count", F.lit(len(df.columns)).cast("bigint")))
 
 
-def hour_lower_median_sketch(summary: DataFrame, person: str = "customer_unique_id",
-                             accuracy: int = 1000) -> DataFrame:
-    """Approximate per-person median purchase hour from a quantile sketch.
-
-    Each order contributes its fact-row count; the weights are expanded in
-    Spark and summarised by ``percentile_approx`` - memory per person stays
-    bounded by ``accuracy`` whatever the person's size.
-    """
-    rows = summary.select(person, F.explode(F.array_repeat(F.col("hour"), F.col("fact_rows").cast("int"))).alias("hour"))
-    return rows.groupBy(person).agg(
-        F.percentile_approx("hour", 0.5, accuracy).cast("double").alias("hour_median"))
-
+def hour_lower_median(summary: DataFrame, person: str = "customer_unique_id") -> DataFrame:
+    """Lower median purchase hour per person, every fact row counting once.
+
+    A person of any size is 24 running counts, which add up in partial
+    aggregates; no row is repeated."""
+    upto = [F.sum(F.when(F.col("hour") <= h, F.col("fact_rows")).otherwise(0)) for h in range(24)]
+    below = sum((F.when(2 * count < upto[23], 1).otherwise(0) for count in upto), F.lit(0))
+    return summary.groupBy(person).agg(F.when(upto[23] > 0, below).cast("double").alias("hour_median"))
 
 
 def target_relations(df: DataFrame, columns: Sequence[str], targets: dict[str, str], flag: str) -> DataFrame:

@@ -113,7 +113,7 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_purchase_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = CustomerFeaturePlan(MarketTables.load(spark, data_dir))
-    return pf.hour_lower_median_sketch(plan.summary)
+    return pf.hour_lower_median(plan.summary)
 
 
 def feature_target_relations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -271,12 +271,16 @@ def _encoded_train_with_folds(data: DataFrame, spec: ModelSpec, k: int) -> DataF
     return encoder.transform(folded).checkpoint()
 
 
+def _for_feature_rows(found: tu.SearchResult, data: DataFrame, spec: ModelSpec) -> PipelineModel:
+    """The best model of a search, with the encoders that turn feature rows into its input."""
+    train = data.filter(F.col("split") == "train")
+    return PipelineModel([tr.make_encoder(train, spec.features, spec.encoding).fit(train), found.best_model])
+
+
 def _searched_tree(data: DataFrame, spec: ModelSpec) -> tuple[DataFrame, PipelineModel]:
     """The search's table, and its best tree as a model of raw feature rows."""
     found = tu.tree_grid_search(_encoded_train_with_folds(data, spec, 5))
-    train = data.filter(F.col("split") == "train")
-    encoder = tr.make_encoder(train, spec.features, spec.encoding).fit(train)
-    return found.table, PipelineModel([encoder, found.best_model])
+    return found.table, _for_feature_rows(found, data, spec)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,10 +298,17 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_search(spark: SparkSession, data_dir: str, search: str = "repeat_buyer") -> DataFrame:
     """25 sampled boosted-model settings scored on 3 folds; the best is
-    refitted on all training rows."""
+    refitted on all training rows, saved, and its metrics are stored with the run."""
     spec = SPECS[search]
-    data = _split(workspace(spark, data_dir, f"random_search_{search}"), spec)
-    return tu.gbt_random_search(_encoded_train_with_folds(data, spec, 3), search).table
+    ws = workspace(spark, data_dir, f"random_search_{search}")
+    data = _split(ws, spec)
+    found = tu.gbt_random_search(_encoded_train_with_folds(data, spec, 3), search)
+    model = _for_feature_rows(found, data, spec)
+    ws.models.save(model, f"{search}_searched")
+    scored = tr.score(model, data, spec.task, keep=("split", "label"))
+    metrics = ev.classification_metrics if spec.task == "classification" else ev.regression_metrics
+    store_table(metrics(scored), ws.reports, f"{search}_searched_metrics", "random_search")
+    return found.table
 
 
 def repeat_buyer_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
