@@ -13,7 +13,6 @@ from ..models.encoders import FeatureEncoder, split_feature_types
 from ..models.specs import SPECS, REPEAT_BUYER
 from ..operators import profiling as pf
 from ..operators import sampling as sm
-from . import relational as R
 from .features import STRING_FEATURES, CustomerFeaturePlan
 from ..sources.tables import MarketTables
 
