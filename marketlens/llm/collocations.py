@@ -149,7 +149,7 @@ def _words_from(n: Column) -> Column:
 
 
 def _run_totals(beginnings: list[str]):
-    """Sum ``times`` over rows sorted by ``beginnings`` and ``lang``, for every distinct value of each of them.
+    """Sum ``times`` over rows sorted by the first of ``beginnings``, ``lang`` and the others, for every distinct value of each.
 
     A run of equal values may end in a later batch; only its total so far is held.
     """
@@ -212,10 +212,11 @@ def phrase_counts(docs: DataFrame, text: str, lang: str, max_words: int, min_cou
                                               batch["times"].take(chunk)], ["lang", "phrase", "times"])
 
     def added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for equal phrases in each ``PHRASES_AT_ONCE``."""
+        """One row for equal phrases in each ``PHRASES_AT_ONCE``; short ones first, as rows of one length compress better."""
         def add_up() -> Iterator[pa.RecordBatch]:
             summed = pa.Table.from_batches(held).group_by(["lang", "phrase"]).aggregate([("times", "sum")])
-            return iter(summed.rename_columns(["lang", "phrase", "times"]).to_batches())
+            by_length = np.argsort(pc.binary_length(summed["phrase"]).to_numpy(), kind="stable")
+            return iter(summed.rename_columns(["lang", "phrase", "times"]).take(pa.array(by_length)).to_batches())
 
         held = []
         for batch in longest_phrases(batches):
@@ -239,7 +240,7 @@ def phrase_counts(docs: DataFrame, text: str, lang: str, max_words: int, min_cou
     spread = F.when(often, F.pmod(F.xxhash64(third), F.lit(SPREAD))).otherwise(0)
     places = (chunk_dictionary(texts, forms, max_words - 1).mapInArrow(added_up, "lang string, phrase string, times long")
               .repartition("lang", beginnings["first_2"], spread).select("lang", "times", *[c.alias(n) for n, c in beginnings.items()])
-              .sortWithinPartitions(*beginnings, "lang"))
+              .sortWithinPartitions("first_2", "lang", *list(beginnings)[1:]))  # a language's rows of a beginning stay together
     phrases = (places.mapInArrow(_run_totals(list(beginnings)), "lang string, phrase string, f long")
                .where((F.col("f") >= min_count) | (F.octet_length("phrase") == 3))
                .groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where(F.col("f") >= min_count)

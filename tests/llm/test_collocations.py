@@ -52,6 +52,15 @@ def test_equals_a_plain_count(spark):
         assert {tuple(r) for r in got} == plain_collocations(docs, *settings)
 
 
+def test_languages_with_the_same_phrases_are_counted_apart(spark):
+    rng = random.Random(1)
+    pairs = [f"w{i} v{i}" for i in range(150)]  # more words than one byte has short forms for
+    texts = [" ".join(f"{rng.choice(pairs)} x{rng.randrange(300)}" for _ in range(40)) for _ in range(600)]
+    docs = [(i, t, ("en", "fr", "de")[i % 3], 1, "x") for i, t in enumerate(texts)]
+    got = {tuple(r) for r in mine_collocations(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == plain_collocations(docs, 3, 10, 50, 2000)
+
+
 def test_counts_beyond_64_bits_stay_exact(spark):
     from marketlens.llm.collocations import _weakest_cut
     a, l, r = 123_456_789_012, 234_567_890_123, 345_678_901_234
