@@ -20,7 +20,7 @@ from html import unescape
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,6 +226,11 @@ def _main_text(pages: pd.Series, templates: pd.Series) -> pd.Series:
     return pd.Series([main_text(page, set() if t is None else set(t)) for page, t in zip(pages, templates)], dtype=object)
 
 
+def own_text(html: str = "html") -> Column:
+    """The main text of each page judged by itself, with what it may share with its host's other pages."""
+    return _main_text(text_or_empty(html), F.lit(None).cast("array<long>"))
+
+
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 3,
                       min_share: float = 0.5) -> DataFrame:
     """``pages`` with their main ``text``; an input column of that name is replaced.

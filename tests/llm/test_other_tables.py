@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontaminate, html_text, preferences, url_filter
+from marketlens.llm import decontaminate, html_text, preferences, queries, url_filter
 from tests.llm.rows import sentence
 
 DOCS = "doc_id long, text string, cosine string"
@@ -115,6 +115,17 @@ def test_unlabelled_names_are_judged_by_many_labelled_ones(spark):
         assert got.where("spam is null").first().verdict == "block"
 
 
+def test_page_texts_decide_where_no_rule_fits(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(f"http://s.org/{part}/{i}", f"<article><p>{sentence(rng, words)}</article>") for i in range(20) for part, words in (("tags", 3), ("news", 200))]
+    rows += [("http://s.org/tags/77", None), ("http://s.org/news/77", None), ("http://s.com/tags/1", "<p>short"), (None, None)]
+    pages = [(i, *row) for i, row in enumerate(rows)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r.page_id: (r.rule, r.verdict) for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    expected = {i: (None, "block" if url and "/tags/" in url else "allow") for i, url, _ in pages}
+    assert got == expected | {42: ("com/", "allow")}
+
+
 def test_page_text(spark):
     page = lambda i: f"""<!DOCTYPE html><html><head><title>t</title><style>p{{}}</style></head><body><script>var t="</p>";</script>
         <nav><a href="/">Home</a></nav><div class="ad">Buy</div><article><h1>Title {i} &amp; more</h1><p>One <b>bold</b>ly
