@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from marketlens.models.boosting import MedianBoostRegressor
-from marketlens.models.trees import Tree, bin_borders, leaf_medians
+from marketlens.models.trees import Tree, bin_borders, binned_blocks, leaf_medians
 
 
 def test_a_round_takes_one_pass_per_level_and_one_for_the_medians(spark):
@@ -38,3 +40,12 @@ def test_bins_part_few_values_exactly_and_many_evenly():
     few, many = bin_borders(np.stack([np.arange(3200) % 3, np.arange(3200)], axis=1).astype(float))
     assert few.tolist() == [0.5, 1.5]
     assert np.diff(np.searchsorted(np.arange(3200), many)).tolist() == [100] * 30
+
+
+def test_small_tables_leave_cores_to_other_fits(spark):
+    # Made-up rows for the test.
+    rows = spark.range(60_000).select(array_to_vector(F.array((F.col("id") % 7).cast("double"))).alias("features"),
+                                      F.col("id").cast("double").alias("label"))
+    blocks, _ = binned_blocks(rows, ["label"], 60_000, 1)
+    assert blocks.getNumPartitions() == 1
+    assert blocks.map(lambda block: len(block[1])).sum() == 60_000
